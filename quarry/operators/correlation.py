@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.kernels import grid_sign_sum_frame, sign_sum_frame
+
 
 def _q(name: str) -> str:
     return "'" + name.replace("'", "\\'") + "'"
 
 
 def _clamp(c: Column) -> Column:
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c))
+    """Round-off can push |corr| a hair above 1; NULL stays NULL (``least`` and
+    ``greatest`` would skip it)."""
+    return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
 def pearson_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -69,3 +73,184 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Pairs whose correlation magnitude is strictly above ``threshold``, both
     orders and the diagonal kept, NULLs dropped, ordered by correlation."""
     return pairs.where(F.abs(F.col("corr")) > threshold).orderBy("corr")
+
+
+def _pair_list(cols: list[str]) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+
+
+def _complete_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Long form (pid, x, y, w): for every unordered pair of columns the rows
+    where both have a value, collapsed to weighted (x, y) cells."""
+    structs = []
+    for pid, (i, j) in enumerate(_pair_list(cols)):
+        x = F.col(f"`{cols[i]}`").cast("double")
+        y = F.col(f"`{cols[j]}`").cast("double")
+        x = F.nanvl(x, F.lit(None).cast("double"))
+        y = F.nanvl(y, F.lit(None).cast("double"))
+        structs.append(
+            F.when(x.isNotNull() & y.isNotNull(), F.struct(F.lit(pid).alias("pid"), x.alias("x"), y.alias("y")))
+        )
+    long = df.select(F.explode(F.array_compact(F.array(*structs))).alias("p")).select("p.*")
+    return long.groupBy("pid", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+
+
+def _assemble(spark, cols: list[str], per_pair: DataFrame, diagonal: DataFrame) -> DataFrame:
+    """36-style output: both orders of each pair plus the diagonal, every pair
+    present even when it has no complete rows."""
+    pairs = _pair_list(cols)
+    xs = F.array(*[F.lit(cols[i]) for i, _ in pairs])
+    ys = F.array(*[F.lit(cols[j]) for _, j in pairs])
+    ids = spark.range(len(pairs)).select(F.col("id").cast("int").alias("pid"))
+    full = ids.join(per_pair, "pid", "left")
+    named = full.select(
+        F.element_at(xs, F.col("pid") + 1).alias("a"),
+        F.element_at(ys, F.col("pid") + 1).alias("b"),
+        _clamp(F.col("corr")).alias("corr"),
+    )
+    forward = named.select(F.col("a").alias("col_x"), F.col("b").alias("col_y"), "corr")
+    backward = named.select(F.col("b").alias("col_x"), F.col("a").alias("col_y"), "corr")
+    return forward.unionByName(backward).unionByName(diagonal)
+
+
+def _diagonal(df: DataFrame, cols: list[str]) -> DataFrame:
+    entries = []
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double"))
+        aggs.append(F.when(F.regr_sxx(x, x) > 0, F.lit(1.0)).alias(f"_d{i}"))
+        entries.append(f"{_q(c)}, {_q(c)}, _d{i}")
+    return df.agg(*aggs).selectExpr(f"stack({len(cols)}, {', '.join(entries)}) AS (col_x, col_y, corr)")
+
+
+def spearman_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Spearman rank correlation of every ordered pair, diagonal included.
+
+    For each pair, both columns are ranked within the pair's complete rows (ties
+    share the mean of their ranks) and the ranks are correlated. Ranks come from
+    prefix sums of value counts computed by ``number_values`` per (pair, axis),
+    so no column is sorted in one task; the rank tables are joined back to the
+    weighted (x, y) cells and reduced with weighted sums.
+    """
+    from quarry.operators.numbering import number_values
+
+    cells = _complete_pairs(df, cols)
+    xs = cells.groupBy("pid", "x").agg(F.sum("w").alias("w")).select(
+        "pid", F.lit(0).alias("axis"), F.col("x").alias("v"), "w"
+    )
+    ys = cells.groupBy("pid", "y").agg(F.sum("w").alias("w")).select(
+        "pid", F.lit(1).alias("axis"), F.col("y").alias("v"), "w"
+    )
+    numbered = number_values(xs.unionByName(ys), "v", groups=["pid", "axis"], weight="w")
+    ranks = numbered.select(
+        "pid", "axis", "v", (F.col("_before") + (F.col("w") + 1) / 2.0).alias("r")
+    )
+    rx = ranks.where("axis = 0").select("pid", F.col("v").alias("x"), F.col("r").alias("rx"))
+    ry = ranks.where("axis = 1").select("pid", F.col("v").alias("y"), F.col("r").alias("ry"))
+    ranked = cells.join(rx, ["pid", "x"]).join(ry, ["pid", "y"])
+    w = F.col("w").cast("double")
+    sums = ranked.groupBy("pid").agg(
+        F.sum(w).alias("m"),
+        F.sum(w * F.col("rx")).alias("sx"),
+        F.sum(w * F.col("ry")).alias("sy"),
+        F.sum(w * F.col("rx") * F.col("rx")).alias("sxx"),
+        F.sum(w * F.col("ry") * F.col("ry")).alias("syy"),
+        F.sum(w * F.col("rx") * F.col("ry")).alias("sxy"),
+    )
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("m")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("m")
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("m")
+    # Rank variances are integers/4 in exact arithmetic; a value within rounding
+    # of zero means a constant column.
+    eps = F.lit(1e-9) * F.col("m") * F.col("m")
+    corr = F.when((vx > eps) & (vy > eps), cov / F.sqrt(vx * vy))
+    per_pair = sums.select("pid", corr.alias("corr"))
+    return _assemble(df.sparkSession, cols, per_pair, _diagonal(df, cols))
+
+
+# --- Kendall's tau-b ------------------------------------------------------------------
+
+
+def kendall_pairs(
+    df: DataFrame, cols: list[str], max_buckets: int = 256, target_cells: int = 100_000
+) -> DataFrame:
+    """Kendall's tau-b of every ordered pair, diagonal included, exact.
+
+    ``tau = S / sqrt((n0 - Tx)(n0 - Ty))`` with ``S`` = concordant minus
+    discordant pairs, ``n0 = m(m-1)/2`` and ``Tx``, ``Ty`` the pairs tied in x
+    and in y. Counting ``S`` by comparing all pairs is quadratic, so each axis is
+    cut into value ranges (approximate quantiles; equal values share a range) and
+    every pair of rows falls into exactly one class:
+
+    1. same x range and same y range: counted inside each grid cell;
+    2. same x range, different y range: inside each x range, with y replaced by
+       its range number;
+    3. different x range, same y range: inside each y range, with x replaced by
+       its range number;
+    4. different in both: from prefix sums over the range grid.
+
+    Classes 1-3 run a vectorised O(k log^2 k) kernel per group with
+    ``applyInPandas``; class 4 works on at most ``buckets**2`` cells per pair. No
+    group holds all rows of a hot value: the rows of a heavy x value are spread
+    over y ranges in class 1 and collapse to one point per y range in class 2.
+
+    Each pair gets ``ceil(sqrt(cells / target_cells))`` ranges per axis (at most
+    ``max_buckets``), so a grid cell holds about ``target_cells`` points and small
+    pairs run as a single group.
+    """
+    cells = _complete_pairs(df, cols)
+    buckets = max_buckets
+    fractions = [i / buckets for i in range(1, buckets)]
+    per_pair = F.least(
+        F.lit(buckets),
+        F.greatest(F.lit(1), F.ceil(F.sqrt(F.count(F.lit(1)) / F.lit(float(target_cells))))),
+    )
+    stride = F.floor(F.lit(buckets) / F.col("_b"))
+    edges = cells.groupBy("pid").agg(
+        F.percentile_approx("x", fractions, 1000).alias("ex"),
+        F.percentile_approx("y", fractions, 1000).alias("ey"),
+        per_pair.alias("_b"),
+    ).select(
+        "pid",
+        F.filter("ex", lambda e, i: (i + 1) % stride == 0).alias("ex"),
+        F.filter("ey", lambda e, i: (i + 1) % stride == 0).alias("ey"),
+    )
+    placed = cells.join(F.broadcast(edges), "pid").select(
+        "pid",
+        "x",
+        "y",
+        "w",
+        F.size(F.filter("ex", lambda e: e < F.col("x"))).alias("bx"),
+        F.size(F.filter("ey", lambda e: e < F.col("y"))).alias("by"),
+    )
+    w = F.col("w").cast("double")
+    same_cell = placed.select(
+        "pid", F.lit(1).alias("cls"), (F.col("bx") * buckets + F.col("by")).alias("g"),
+        F.col("x").alias("u"), F.col("y").alias("v"), w.alias("w"),
+    )
+    same_x = placed.groupBy("pid", "bx", "x", "by").agg(F.sum(w).alias("w")).select(
+        "pid", F.lit(2).alias("cls"), F.col("bx").alias("g"),
+        F.col("x").alias("u"), F.col("by").cast("double").alias("v"), "w",
+    )
+    same_y = placed.groupBy("pid", "by", "bx", "y").agg(F.sum(w).alias("w")).select(
+        "pid", F.lit(3).alias("cls"), F.col("by").alias("g"),
+        F.col("bx").cast("double").alias("u"), F.col("y").alias("v"), "w",
+    )
+    points = same_cell.unionByName(same_x).unionByName(same_y)
+    s_local = points.groupBy("pid", "cls", "g").applyInPandas(sign_sum_frame, "pid int, s double")
+    grid = placed.groupBy("pid", "bx", "by").agg(F.sum(w).alias("w"))
+    s_grid = grid.groupBy("pid").applyInPandas(grid_sign_sum_frame, "pid int, s double")
+    s_total = s_local.unionByName(s_grid).groupBy("pid").agg(F.sum("s").alias("s"))
+
+    def ties(axis: str) -> DataFrame:
+        c = cells.groupBy("pid", axis).agg(F.sum(w).alias("c"))
+        return c.groupBy("pid").agg(
+            F.sum(F.col("c") * (F.col("c") - 1) / 2.0).alias(f"t{axis}"), F.sum("c").alias(f"m{axis}")
+        )
+
+    stats = ties("x").join(ties("y").drop("my"), "pid").join(s_total, "pid", "left")
+    n0 = F.col("mx") * (F.col("mx") - 1) / 2.0
+    denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
+    tau = F.when(denom > 0, F.coalesce(F.col("s"), F.lit(0.0)) / F.sqrt(denom))
+    per_pair = stats.select("pid", tau.alias("corr"))
+    return _assemble(df.sparkSession, cols, per_pair, _diagonal(df, cols))

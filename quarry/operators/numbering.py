@@ -35,7 +35,10 @@ def number_values(
 
     * ``_index``: 0-based position of the row in ascending ``value`` order within
       its group (ties broken arbitrarily, so pass distinct values for dense codes);
-    * ``_before``: sum of ``weight`` (or row count) over rows placed before it.
+    * ``_before``: sum of ``weight`` (or row count) over rows placed before it;
+    * ``_total``: sum of ``weight`` (or row count) over the whole group.
+
+    The windows over bucket sizes see at most ``buckets`` rows per group.
     """
     groups = list(groups or [])
     data_type = dict(df.dtypes)[value]
@@ -44,17 +47,19 @@ def number_values(
     wcol = F.col(f"`{weight}`") if weight else F.lit(1).cast("bigint")
     keyed = keyed.withColumn("_w", wcol)
 
-    if groups:
-        edges = keyed.groupBy(*groups).agg(
-            F.percentile_approx("_key", fractions, accuracy).alias("_edges")
-        )
-        keyed = join_null_safe(keyed, edges, groups)
-        edge_col = F.col("_edges")
-    else:
-        edge_col = keyed.select(F.percentile_approx("_key", fractions, accuracy)).scalar()
+    edge_groups = groups or ["_all"]
+    if not groups:
+        keyed = keyed.withColumn("_all", F.lit(0))
+    edges = keyed.groupBy(*edge_groups).agg(
+        F.percentile_approx("_key", fractions, accuracy).alias("_edges")
+    )
+    # One row of edges per group (a single row when ungrouped), so the join that
+    # attaches them is bounded by the number of groups.
+    keyed = join_null_safe(keyed, edges, edge_groups)
+    edge_col = F.col("_edges")
     keyed = keyed.withColumn(
         "_bucket", F.size(F.filter(edge_col, lambda e: e < F.col("_key")))
-    ).drop("_edges")
+    ).drop("_edges", "_all")
 
     sizes = keyed.groupBy(*groups, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wsum")
@@ -62,11 +67,13 @@ def number_values(
     prior = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    whole = Window.partitionBy(*groups)
     offsets = sizes.select(
         *groups,
         "_bucket",
         F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_wsum").over(prior), F.lit(0)).alias("_off_w"),
+        F.sum("_wsum").over(whole).alias("_total"),
     )
     keyed = join_null_safe(keyed, offsets, [*groups, "_bucket"])
 
@@ -109,4 +116,6 @@ def row_numbers(
     so a hot group of copies does not serialise on one executor.
     """
     numbered = number_values(df, order, groups=keys, buckets=buckets, accuracy=1000)
-    return numbered.withColumn(out, (F.col("_index") + 1).cast("int")).drop("_index", "_before")
+    return numbered.withColumn(out, (F.col("_index") + 1).cast("int")).drop(
+        "_index", "_before", "_total"
+    )

@@ -45,3 +45,97 @@ def null_profile(
         "data_type",
         pct.cast("bigint").alias("pct_missing"),
     )
+
+
+def _values(df: DataFrame, col: str) -> DataFrame:
+    v = F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
+    return df.select(v.alias("v")).where(F.col("v").isNotNull())
+
+
+def exact_quantiles(df: DataFrame, col: str, probabilities: dict[str, float]) -> DataFrame:
+    """One row: ``n`` and, per name, the quantile by linear interpolation between
+    the neighbours at 0-based sorted position ``(n - 1) * p``.
+
+    Values are first reduced to (value, count) pairs, numbered in sorted order by
+    ``quarry.operators.numbering`` (no unpartitioned sort), and the order
+    statistics are picked out in one aggregation: the value at position ``r`` is
+    the largest value with at most ``r`` rows before it.
+    """
+    from quarry.operators.numbering import number_values
+
+    counts = _values(df, col).groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    numbered = number_values(counts, "v", weight="w")
+    aggs = []
+    for name, p in probabilities.items():
+        pos = (F.col("_total") - 1).cast("double") * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        lo_v = F.max(F.when(F.col("_before") <= lo, F.col("v")))
+        hi_v = F.max(F.when(F.col("_before") <= hi, F.col("v")))
+        frac = F.max(pos - lo)
+        aggs.append((lo_v + frac * (hi_v - lo_v)).alias(name))
+    return numbered.agg(F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("n"), *aggs)
+
+
+def box_summary(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
+    """Box-plot numbers of a column: n, quartiles, IQR, fences ``whis`` IQRs
+    beyond the box, whiskers (furthest values inside the fences, never inside
+    the box) and the count of values outside the fences. All NULL but ``n = 0``
+    when the column has no value.
+
+    The quartiles enter the second pass over the values as one struct-valued
+    scalar subquery, evaluated once.
+    """
+    q = exact_quantiles(df, col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    stats = q.select(F.struct("n", "q1", "median", "q3")).scalar()
+    n, q1, median, q3 = (stats.getField(f) for f in ("n", "q1", "median", "q3"))
+    iqr = q3 - q1
+    lower, upper = q1 - F.lit(whis) * iqr, q3 + F.lit(whis) * iqr
+    v = F.col("v")
+    return _values(df, col).agg(
+        F.min(F.when(v >= lower, v)).alias("_lo"),
+        F.max(F.when(v <= upper, v)).alias("_hi"),
+        F.sum(F.when((v < lower) | (v > upper), 1).otherwise(0)).cast("bigint").alias("_out"),
+    ).select(
+        n.alias("n"),
+        q1.alias("q1"),
+        median.alias("median"),
+        q3.alias("q3"),
+        iqr.alias("iqr"),
+        lower.alias("lower_fence"),
+        upper.alias("upper_fence"),
+        F.least(q1, F.col("_lo")).alias("lower_whisker"),
+        F.greatest(q3, F.col("_hi")).alias("upper_whisker"),
+        F.col("_out").alias("outliers"),
+    )
+
+
+def box_outliers(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
+    """Rows whose value lies strictly outside the box-plot fences; the fences are
+    scalar subqueries, so the rows are filtered in one pass with no join."""
+    q = exact_quantiles(df, col, {"q1": 0.25, "q3": 0.75})
+    fences = q.select(
+        F.struct(
+            (F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("lower"),
+            (F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("upper"),
+        )
+    ).scalar()
+    lower, upper = fences.getField("lower"), fences.getField("upper")
+    v = F.col(col)
+    return df.where((v < lower) | (v > upper))
+
+
+def grid_density(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
+    """Counts per cell of an equal-width ``bins`` x ``bins`` grid spanning the
+    complete (x, y) rows; the maximum falls in the last bin and a constant axis
+    puts every value in bin 1."""
+    complete = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+
+    def bucket(c: str):
+        lo = complete.select(F.min(c)).scalar()
+        hi = complete.select(F.max(c)).scalar()
+        raw = F.lit(1) + F.floor(F.lit(bins) * (F.col(c) - lo) / (hi - lo))
+        return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
+
+    return complete.groupBy(bucket(x).alias("x_bin"), bucket(y).alias("y_bin")).agg(
+        F.count(F.lit(1)).alias("films")
+    )

@@ -20,6 +20,8 @@ def line_aggregates(x: Column, y: Column) -> list[Column]:
     Both moments use the same covariance aggregate, so a feature identical to the
     label gives a slope of exactly 1 and an intercept of exactly 0.
     """
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x), F.when(both, y)
     slope = F.try_divide(F.covar_pop(x, y), F.covar_pop(x, x))
     intercept = F.regr_avgy(y, x) - slope * F.regr_avgx(y, x)
     return [slope.alias("slope"), intercept.alias("intercept"), F.regr_count(y, x).alias("n")]
