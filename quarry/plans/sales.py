@@ -21,9 +21,9 @@ from quarry.operators.cleaning import (
 )
 from quarry.operators.metrics import value_counts
 from quarry.operators.profiling import null_profile
-from quarry.session import cut_lineage, output_root
+from quarry.session import output_root
 from quarry.sources import schemas
-from quarry.sources.tables import read_table, write_and_read
+from quarry.sources.tables import create_bucketed_table, merge_by_keys, read_table, write_and_read
 
 DUPLICATE_KEYS = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
 
@@ -192,52 +192,14 @@ def sales_null_profile(sales: DataFrame) -> DataFrame:
 
 # --- merge by record id ------------------------------------------------------------
 
-UPSERT_BUCKETS = 64
-
-
-def merge_by_id(
-    spark: SparkSession, batch: DataFrame, target: str, key: str = "unique_id",
-    buckets: int = UPSERT_BUCKETS,
-) -> DataFrame:
-    """Merge ``batch`` into the parquet table at ``target`` by ``key``: matched
-    ids are replaced, new ids inserted, so re-sending a batch changes nothing.
-
-    The target is partitioned by a hash bucket of the key. Only buckets the batch
-    touches are read, merged and rewritten (dynamic partition overwrite), so a
-    merge costs the size of the batch's buckets, not of the whole table. The
-    merged buckets are materialised before the overwrite because they are read
-    from the folder being replaced.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket)
-    touched = incoming.select("_bucket").distinct()
-    existing = spark.read.schema(incoming.schema).parquet(target)
-    kept = existing.join(F.broadcast(touched), "_bucket", "left_semi").join(
-        incoming.select(key), key, "left_anti"
-    )
-    merged = cut_lineage(kept.unionByName(incoming.select(*existing.columns)), f"{target}_scratch")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(target)
-    )
-    return spark.read.schema(incoming.schema).parquet(target).drop("_bucket")
-
-
-def create_empty_target(spark: SparkSession, like: DataFrame, target: str) -> None:
-    """An empty bucketed target table with the columns of ``like``."""
-    empty = like.limit(0).withColumn("_bucket", F.lit(0).cast("int"))
-    empty.write.mode("overwrite").partitionBy("_bucket").parquet(target)
-
 
 def upsert_cleaned(spark: SparkSession, sales: DataFrame, target: str) -> DataFrame:
     """Start from an empty target and merge the cleaned batch twice; the target
     then holds exactly one row per record id."""
     cleaned = clean_table(sales)
-    create_empty_target(spark, cleaned, target)
-    merge_by_id(spark, cleaned, target)
-    return merge_by_id(spark, cleaned, target).select(*CLEAN_COLUMNS)
+    create_bucketed_table(cleaned, target)
+    merge_by_keys(spark, cleaned, target, ["unique_id"])
+    return merge_by_keys(spark, cleaned, target, ["unique_id"]).select(*CLEAN_COLUMNS)
 
 
 # --- jobs over a folder of tables ------------------------------------------------

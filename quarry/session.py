@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,16 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{warehouse.rstrip('/')}/quarry/{job}"
 
 
+def job_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Output folder of ``job`` run over the tables in ``tables_dir``.
+
+    Keyed by the input folder so two inputs never share a streaming checkpoint
+    (a checkpoint records which source files it has already consumed).
+    """
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark, job)}/{digest}"
+
+
 def cut_lineage(df: DataFrame, scratch_root: str) -> DataFrame:
     """Materialise ``df`` so later steps do not recompute (or re-read) its inputs.
 

@@ -6,10 +6,16 @@ job gives the same tables instead of appending a second copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import cut_lineage
+
+MERGE_BUCKETS = 64
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` stored as one parquet file or folder."""
@@ -156,3 +162,46 @@ def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     """Column names from the header line of a delimited file, as written."""
     first = spark.read.option("sep", sep).option("quote", '"').option("escape", '"').csv(path)
     return list(first.columns) if first.columns else []
+
+
+def create_bucketed_table(like: DataFrame, target: str) -> None:
+    """An empty key-bucketed table (see ``merge_by_keys``) with the columns of
+    ``like``."""
+    schema = T.StructType(like.schema.fields + [T.StructField("_bucket", T.IntegerType())])
+    empty = like.sparkSession.createDataFrame([], schema)
+    empty.write.mode("overwrite").partitionBy("_bucket").parquet(target)
+
+
+def read_bucketed_table(spark: SparkSession, like: DataFrame, target: str) -> DataFrame:
+    """Read a key-bucketed table without its bucket column."""
+    schema = like.withColumn("_bucket", F.lit(0).cast("int")).schema
+    return spark.read.schema(schema).parquet(target).drop("_bucket")
+
+
+def merge_by_keys(
+    spark: SparkSession, batch: DataFrame, target: str, keys: list[str], buckets: int = MERGE_BUCKETS
+) -> DataFrame:
+    """Merge ``batch`` into the parquet table at ``target`` by ``keys``: matched
+    keys are replaced, new keys inserted, so re-sending a batch changes nothing.
+
+    The table is partitioned by a hash bucket of the keys. Only buckets the batch
+    touches are read, merged and rewritten (dynamic partition overwrite), so a
+    merge costs the size of those buckets, not of the whole table. The merged
+    buckets are materialised before the overwrite because they are read from the
+    folder being replaced.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    incoming = batch.dropDuplicates(keys).withColumn("_bucket", bucket)
+    touched = incoming.select("_bucket").distinct()
+    existing = spark.read.schema(incoming.schema).parquet(target)
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    new_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    kept = existing.join(F.broadcast(touched), "_bucket", "left_semi").join(new_keys, same, "left_anti")
+    merged = cut_lineage(kept.unionByName(incoming.select(*existing.columns)), f"{target}_scratch")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(target)
+    )
+    return spark.read.schema(incoming.schema).parquet(target).drop("_bucket")
