@@ -125,23 +125,31 @@ def write_delimited(df: DataFrame, path: str, header: bool = True, sep: str = ",
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )
 
 
+NULL_MARKER = "\u0000"
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     header: bool = True,
     sep: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text with a declared schema (no inference scan).
 
-    Doubled quotes inside quoted fields are read as one quote; an empty field is
-    NULL and a quoted empty field is empty text. Header names in the file are
-    ignored in favour of the schema, so callers rename columns by position.
+    Doubled quotes inside quoted fields are read as one quote; an unquoted empty
+    field is NULL and a quoted empty field is empty text (the parser reports an
+    unquoted empty field as the null marker, which never occurs in text). Spaces
+    are kept. Header names in the file are ignored in favour of the schema, so
+    callers check and rename them separately (``read_header``).
     """
     return (
         spark.read.schema(schema)
@@ -149,19 +157,26 @@ def read_delimited(
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
 
 
 def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
-    """Column names from the header line of a delimited file, as written."""
-    first = spark.read.option("sep", sep).option("quote", '"').option("escape", '"').csv(path)
-    return list(first.columns) if first.columns else []
+    """Column names from the header line of a delimited file as Spark reports
+    them (an empty name comes back as ``_c<position>``). Only the first line is
+    read; no data is scanned."""
+    reader = (
+        spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+        .option("inferSchema", False)
+    )
+    return list(reader.csv(path).columns)
 
 
 def create_bucketed_table(like: DataFrame, target: str) -> None:
