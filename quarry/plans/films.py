@@ -82,6 +82,18 @@ def corr_kendall(films: DataFrame) -> DataFrame:
     return kendall_pairs(films, NUMERIC_COLUMNS)
 
 
+def numeric_correlations(films: DataFrame) -> DataFrame:
+    """Pearson, Spearman and Kendall correlation of the numeric columns in one
+    long table keyed by (method, col_x, col_y)."""
+    parts = [
+        corr_pearson(films).withColumn("method", F.lit("pearson")),
+        corr_spearman(films).withColumn("method", F.lit("spearman")),
+        corr_kendall(films).withColumn("method", F.lit("kendall")),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("method", "col_x", "col_y", "corr")
+
+
 def correlation_heatmap(films: DataFrame) -> DataFrame:
     """The Pearson matrix in wide form: one row per column, one column per column."""
     return pairs_to_matrix(pearson_pairs(films, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
@@ -200,6 +212,10 @@ def corr_kendall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corr_kendall(_films(spark, tables_dir))
 
 
+def numeric_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return numeric_correlations(_films(spark, tables_dir))
+
+
 def correlation_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation_heatmap(_films(spark, tables_dir))
 
@@ -347,6 +363,12 @@ JOIN (SELECT row_id, CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM fil
 
 CORR_KENDALL_SQL = _kendall_sql()
 
+NUMERIC_CORRELATIONS_SQL = (
+    f"SELECT 'pearson' AS method, * FROM ({CORR_PEARSON_SQL}) UNION ALL "
+    f"SELECT 'spearman', * FROM ({CORR_SPEARMAN_SQL}) UNION ALL "
+    f"SELECT 'kendall', * FROM ({CORR_KENDALL_SQL})"
+)
+
 CORRELATION_HEATMAP_SQL = (
     f"WITH p AS ({CORR_PEARSON_SQL}) SELECT col_x, "
     + ", ".join(f"max(corr) FILTER (WHERE col_y = '{c}') AS {c}" for c in NUMERIC_COLUMNS)

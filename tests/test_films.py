@@ -21,6 +21,7 @@ CASES = [
     (films.corr_spearman_job, films.CORR_SPEARMAN_SQL),
     (films.corr_kendall_job, films.CORR_KENDALL_SQL),
     (films.correlation_heatmap_job, films.CORRELATION_HEATMAP_SQL),
+    (films.numeric_correlations_job, films.NUMERIC_CORRELATIONS_SQL),
     (films.budget_gross_density_job, films.BUDGET_GROSS_DENSITY_SQL),
     (films.encode_first_seen_job, films.ENCODE_FIRST_SEEN_SQL),
     (films.encode_sorted_job, films.ENCODE_SORTED_SQL),
