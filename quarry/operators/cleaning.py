@@ -71,17 +71,11 @@ def drop_duplicate_rows(df: DataFrame, order_col: str) -> DataFrame:
     return kept.select(*df.columns)
 
 
-def null_safe_distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct combinations of ``keys`` (NULLs equal)."""
-    return df.select(*keys).distinct()
-
-
 __all__ = [
     "drop_duplicate_rows",
     "fill_from_peers",
     "first_of_groups",
     "join_null_safe",
-    "null_safe_distinct_keys",
     "number_duplicates",
     "peer_preview",
 ]

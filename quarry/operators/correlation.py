@@ -26,34 +26,21 @@ def _clamp(c: Column) -> Column:
 def pearson_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, diagonal included.
 
-    All pairs are computed in one aggregation pass: for each unordered pair the
-    co-moments over the rows complete for that pair (``regr_sxx``, ``regr_syy``,
-    ``regr_sxy`` ignore rows with a NULL in either column). The single result row
-    is reshaped into ``len(cols)**2`` rows.
+    Each row is unpivoted into one (pair, x, y) record per pair it completes, and
+    the co-moments are aggregated per pair (``regr_sxx``, ``regr_syy``,
+    ``regr_sxy``: numerically stable, merged across partitions). Grouping by a
+    pair id keeps the aggregation narrow -- a few buffers per group rather than
+    hundreds of aggregate columns in one row -- so it stays in generated code.
     """
-    aggs = []
-    names = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x = F.col(f"`{a}`").cast("double")
-            y = F.col(f"`{b}`").cast("double")
-            key = f"_c{i}_{j}"
-            if i == j:
-                value = F.when(F.regr_sxx(x, x) > 0, F.lit(1.0))
-            else:
-                value = _clamp(
-                    F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-                )
-            aggs.append(value.alias(key))
-            names[(i, j)] = key
-    one = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = names[(min(i, j), max(i, j))]
-            entries.append(f"{_q(a)}, {_q(b)}, {key}")
-    return one.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (col_x, col_y, corr)")
+    points = _pair_points(df, cols)
+    sums = points.groupBy("pid").agg(
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    corr = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    per_pair = sums.select("pid", corr.alias("corr"))
+    return _assemble(df.sparkSession, cols, per_pair, _diagonal(df, cols))
 
 
 def pairs_to_matrix(pairs: DataFrame, cols: list[str]) -> DataFrame:
@@ -79,9 +66,9 @@ def _pair_list(cols: list[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
 
 
-def _complete_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Long form (pid, x, y, w): for every unordered pair of columns the rows
-    where both have a value, collapsed to weighted (x, y) cells."""
+def _pair_points(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Long form (pid, x, y): for every unordered pair of columns, the rows
+    where both have a value (NaN counts as missing)."""
     structs = []
     for pid, (i, j) in enumerate(_pair_list(cols)):
         x = F.col(f"`{cols[i]}`").cast("double")
@@ -91,8 +78,12 @@ def _complete_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
         structs.append(
             F.when(x.isNotNull() & y.isNotNull(), F.struct(F.lit(pid).alias("pid"), x.alias("x"), y.alias("y")))
         )
-    long = df.select(F.explode(F.array_compact(F.array(*structs))).alias("p")).select("p.*")
-    return long.groupBy("pid", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    return df.select(F.explode(F.array_compact(F.array(*structs))).alias("p")).select("p.*")
+
+
+def _complete_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The pair points collapsed to weighted (pid, x, y, w) cells."""
+    return _pair_points(df, cols).groupBy("pid", "x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
 def _assemble(spark, cols: list[str], per_pair: DataFrame, diagonal: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from quarry.functions import order_key
 from quarry.operators.joins import join_null_safe
 
-DEFAULT_BUCKETS = 128
+MAX_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
 
 
 def number_values(
@@ -26,12 +27,16 @@ def number_values(
     value: str,
     groups: list[str] | None = None,
     weight: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = 10000,
+    buckets: int = MAX_BUCKETS,
+    accuracy: int = 8 * MAX_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Number the rows of ``df`` by ``value`` within each group.
 
-    ``df`` must hold non-NULL values. Adds two columns:
+    ``df`` must hold non-NULL values. Each group is cut into
+    ``ceil(rows / rows_per_bucket)`` value ranges (at most ``buckets``), so a
+    small group is numbered by one window task and a large one is spread over
+    many. Adds these columns:
 
     * ``_index``: 0-based position of the row in ascending ``value`` order within
       its group (ties broken arbitrarily, so pass distinct values for dense codes);
@@ -47,19 +52,23 @@ def number_values(
     wcol = F.col(f"`{weight}`") if weight else F.lit(1).cast("bigint")
     keyed = keyed.withColumn("_w", wcol)
 
-    edge_groups = groups or ["_all"]
-    if not groups:
-        keyed = keyed.withColumn("_all", F.lit(0))
-    edges = keyed.groupBy(*edge_groups).agg(
-        F.percentile_approx("_key", fractions, accuracy).alias("_edges")
+    wanted = F.least(
+        F.lit(buckets),
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_bucket)))),
     )
-    # One row of edges per group (a single row when ungrouped), so the join that
-    # attaches them is bounded by the number of groups.
-    keyed = join_null_safe(keyed, edges, edge_groups)
-    edge_col = F.col("_edges")
+    stride = F.floor(F.lit(buckets) / F.col("_ranges"))
+    spaced = F.filter("_edges", lambda e, i: (i + 1) % stride == 0).alias("_edges")
+    edge_aggs = [F.percentile_approx("_key", fractions, accuracy).alias("_edges"), wanted.alias("_ranges")]
+    if groups:
+        # One row of edges per group, attached by the group keys.
+        edges = keyed.groupBy(*groups).agg(*edge_aggs).select(*groups, spaced)
+        keyed = join_null_safe(keyed, edges, groups)
+    else:
+        # A single edge array, evaluated once as a scalar subquery.
+        keyed = keyed.withColumn("_edges", keyed.agg(*edge_aggs).select(spaced).scalar())
     keyed = keyed.withColumn(
-        "_bucket", F.size(F.filter(edge_col, lambda e: e < F.col("_key")))
-    ).drop("_edges", "_all")
+        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col("_key")))
+    ).drop("_edges")
 
     sizes = keyed.groupBy(*groups, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wsum")
@@ -91,7 +100,7 @@ def dense_codes(
     value: str,
     groups: list[str] | None = None,
     order_by: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """0-based dense codes for distinct values.
 
@@ -106,7 +115,7 @@ def dense_codes(
 
 
 def row_numbers(
-    df: DataFrame, keys: list[str], order: str, out: str = "row_num", buckets: int = 16
+    df: DataFrame, keys: list[str], order: str, out: str = "row_num", buckets: int = 64
 ) -> DataFrame:
     """1-based row numbers inside each group of ``keys`` by a unique ``order``
     column, NULL keys grouping together.
@@ -115,7 +124,7 @@ def row_numbers(
     but a group larger than one task can hold is split into value ranges first,
     so a hot group of copies does not serialise on one executor.
     """
-    numbered = number_values(df, order, groups=keys, buckets=buckets, accuracy=1000)
+    numbered = number_values(df, order, groups=keys, buckets=buckets, accuracy=8 * buckets)
     return numbered.withColumn(out, (F.col("_index") + 1).cast("int")).drop(
         "_index", "_before", "_total"
     )

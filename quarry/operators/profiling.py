@@ -76,52 +76,66 @@ def exact_quantiles(df: DataFrame, col: str, probabilities: dict[str, float]) ->
     return numbered.agg(F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("n"), *aggs)
 
 
+def _with_stats(values: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row statistics table to every row.
+
+    The row travels as one struct-valued scalar subquery projected into a
+    column once (evaluated a single time, no join), then unpacked.
+    """
+    names = stats.columns
+    packed = stats.select(F.struct(*names)).scalar()
+    return values.withColumn("_stats", packed).select(
+        *[F.col(f"`{c}`") for c in values.columns], *[F.col(f"_stats.`{n}`").alias(n) for n in names]
+    )
+
+
 def box_summary(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
     """Box-plot numbers of a column: n, quartiles, IQR, fences ``whis`` IQRs
     beyond the box, whiskers (furthest values inside the fences, never inside
     the box) and the count of values outside the fences. All NULL but ``n = 0``
     when the column has no value.
 
-    The quartiles enter the second pass over the values as one struct-valued
-    scalar subquery, evaluated once.
+    The one-row quartile table is attached to the (value, count) pairs for the
+    second pass, and the one-row tail summary back to the quartiles.
     """
     q = exact_quantiles(df, col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    stats = q.select(F.struct("n", "q1", "median", "q3")).scalar()
-    n, q1, median, q3 = (stats.getField(f) for f in ("n", "q1", "median", "q3"))
-    iqr = q3 - q1
-    lower, upper = q1 - F.lit(whis) * iqr, q3 + F.lit(whis) * iqr
-    v = F.col("v")
-    return _values(df, col).agg(
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = q.withColumn("lower_fence", F.col("q1") - F.lit(whis) * F.col("iqr")).withColumn(
+        "upper_fence", F.col("q3") + F.lit(whis) * F.col("iqr")
+    )
+    counts = _values(df, col).groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    v, lower, upper = F.col("v"), F.col("lower_fence"), F.col("upper_fence")
+    tails = _with_stats(counts, q.select("lower_fence", "upper_fence")).agg(
         F.min(F.when(v >= lower, v)).alias("_lo"),
         F.max(F.when(v <= upper, v)).alias("_hi"),
-        F.sum(F.when((v < lower) | (v > upper), 1).otherwise(0)).cast("bigint").alias("_out"),
-    ).select(
-        n.alias("n"),
-        q1.alias("q1"),
-        median.alias("median"),
-        q3.alias("q3"),
-        iqr.alias("iqr"),
-        lower.alias("lower_fence"),
-        upper.alias("upper_fence"),
-        F.least(q1, F.col("_lo")).alias("lower_whisker"),
-        F.greatest(q3, F.col("_hi")).alias("upper_whisker"),
-        F.col("_out").alias("outliers"),
+        F.sum(F.when((v < lower) | (v > upper), F.col("w")).otherwise(0)).cast("bigint").alias("_out"),
+    )
+    return _with_stats(q, tails).select(
+        "n",
+        "q1",
+        "median",
+        "q3",
+        "iqr",
+        "lower_fence",
+        "upper_fence",
+        F.least(F.col("q1"), F.col("_lo")).alias("lower_whisker"),
+        F.greatest(F.col("q3"), F.col("_hi")).alias("upper_whisker"),
+        F.when(F.col("n") > 0, F.col("_out")).alias("outliers"),
     )
 
 
 def box_outliers(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
-    """Rows whose value lies strictly outside the box-plot fences; the fences are
-    scalar subqueries, so the rows are filtered in one pass with no join."""
+    """Rows whose value lies strictly outside the box-plot fences; the one-row
+    fence table is attached as a scalar, so the rows are filtered in one pass."""
     q = exact_quantiles(df, col, {"q1": 0.25, "q3": 0.75})
     fences = q.select(
-        F.struct(
-            (F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("lower"),
-            (F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("upper"),
-        )
-    ).scalar()
-    lower, upper = fences.getField("lower"), fences.getField("upper")
+        (F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("_lower"),
+        (F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("_upper"),
+    )
     v = F.col(col)
-    return df.where((v < lower) | (v > upper))
+    return _with_stats(df, fences).where((v < F.col("_lower")) | (v > F.col("_upper"))).drop(
+        "_lower", "_upper"
+    )
 
 
 def grid_density(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:

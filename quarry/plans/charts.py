@@ -49,8 +49,14 @@ def tracks_missing_from_list(charts: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def split_ingest(charts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, quarantine): unique lines with plays and credit, and the unique
-    lines missing either."""
-    lines = unique_lines(charts)
+    lines missing either.
+
+    Copies share their region, so de-duplicating on (region, line number) after
+    range-partitioning on the same pair needs no second shuffle, and each task
+    then holds a few whole regions -- or a slice of a hot region, which the
+    range bounds split by line number -- ready for a partitioned write.
+    """
+    lines = charts.repartitionByRange("region", "_c0").dropDuplicates(["region", "_c0"])
     complete = F.col("streams").isNotNull() & F.col("artist_names").isNotNull()
     return lines.where(complete), lines.where(~complete)
 
@@ -60,9 +66,8 @@ def ingest(charts: DataFrame, root: str) -> DataFrame:
     lines to ``root/quarantine``), replacing earlier loads; returns the loaded
     table as stored.
 
-    Rows are not shuffled by region -- the hot global region would land in one
-    task; the de-duplication shuffle on the line number already spreads rows
-    evenly and each task writes its rows sorted by region.
+    Rows are not hash-shuffled by region, which would put the hot global region
+    in one task; see ``split_ingest`` for the layout.
     """
     loaded, quarantine = split_ingest(charts)
     write_and_read(quarantine.select(*ENTRY_COLUMNS), f"{root}/quarantine")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import contains_ignore_case, nan_to_null, parse_count, percent_ratio
 from quarry.operators.metrics import distinct_with_null, running_total
@@ -187,8 +188,14 @@ def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
 
 STAGING_TABLE = "percent_population_vaccinated"
 
-STAGED_SCHEMA = schemas.struct(
-    "continent string, location string, date timestamp_ntz"
+# Declared types of the staging table: text keys, whole-number decimal measures.
+STAGED_SCHEMA = T.StructType(
+    schemas.struct("continent string, location string, date timestamp_ntz").fields
+    + [
+        T.StructField("population", T.DecimalType(18, 0)),
+        T.StructField("new_vaccinations", T.DecimalType(18, 0)),
+        T.StructField("rolling_people_vaccinated", T.DecimalType(18, 0)),
+    ]
 )
 
 
@@ -203,17 +210,6 @@ def vaccination_staged(
     half away from zero by the cast), then read back and the percentage computed
     from the stored decimals.
     """
-    from pyspark.sql import types as T
-
-    whole = T.DecimalType(18, 0)
-    schema = T.StructType(
-        STAGED_SCHEMA.fields
-        + [
-            T.StructField("population", whole),
-            T.StructField("new_vaccinations", whole),
-            T.StructField("rolling_people_vaccinated", whole),
-        ]
-    )
     rows = _vaccination_running(deaths, vaccinations).select(
         "continent",
         "location",
@@ -222,7 +218,7 @@ def vaccination_staged(
         parse_count("new_vaccinations"),
         "rolling_people_vaccinated",
     )
-    create_typed_table(spark, table, schema, location)
+    create_typed_table(spark, table, STAGED_SCHEMA, location)
     insert_by_position(rows, table, overwrite=True)
     stored = spark.table(table)
     pct = F.try_divide(F.col("rolling_people_vaccinated"), F.col("population")).cast("double") * 100.0

@@ -212,7 +212,10 @@ def merge_by_keys(
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
     new_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
     kept = existing.join(F.broadcast(touched), "_bucket", "left_semi").join(new_keys, same, "left_anti")
-    merged = cut_lineage(kept.unionByName(incoming.select(*existing.columns)), f"{target}_scratch")
+    # Cluster by bucket so each rewritten bucket is one file (buckets are hash
+    # ranges of unique keys, so they are evenly sized).
+    merged = kept.unionByName(incoming.select(*existing.columns)).repartition("_bucket")
+    merged = cut_lineage(merged, f"{target}_scratch")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
