@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions import order_key
 from quarry.operators.joins import join_null_safe
 
-MAX_BUCKETS = 256
+MAX_BUCKETS = 128
 ROWS_PER_BUCKET = 1_000_000
 
 
