@@ -115,7 +115,12 @@ def dense_codes(
 
 
 def row_numbers(
-    df: DataFrame, keys: list[str], order: str, out: str = "row_num", buckets: int = 64
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    out: str = "row_num",
+    buckets: int = 64,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """1-based row numbers inside each group of ``keys`` by a unique ``order``
     column, NULL keys grouping together.
@@ -124,7 +129,9 @@ def row_numbers(
     but a group larger than one task can hold is split into value ranges first,
     so a hot group of copies does not serialise on one executor.
     """
-    numbered = number_values(df, order, groups=keys, buckets=buckets, accuracy=8 * buckets)
+    numbered = number_values(
+        df, order, groups=keys, buckets=buckets, accuracy=8 * buckets, rows_per_bucket=rows_per_bucket
+    )
     return numbered.withColumn(out, (F.col("_index") + 1).cast("int")).drop(
         "_index", "_before", "_total"
     )
