@@ -66,19 +66,35 @@ def _pair_list(cols: list[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _number(name: str) -> str:
+    """SQL for the column as a double with NaN read as missing."""
+    return f"nanvl(CAST({_ident(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
+def _text_array(names: list[str]) -> Column:
+    return F.expr("array(" + ", ".join(_q(n) for n in names) + ")")
+
+
 def _pair_points(df: DataFrame, cols: list[str]) -> DataFrame:
     """Long form (pid, x, y): for every unordered pair of columns, the rows
-    where both have a value (NaN counts as missing)."""
-    structs = []
+    where both have a value (NaN counts as missing).
+
+    The unpivot is written as one SQL expression, so building the plan costs
+    one call however many pairs there are.
+    """
+    items = []
     for pid, (i, j) in enumerate(_pair_list(cols)):
-        x = F.col(f"`{cols[i]}`").cast("double")
-        y = F.col(f"`{cols[j]}`").cast("double")
-        x = F.nanvl(x, F.lit(None).cast("double"))
-        y = F.nanvl(y, F.lit(None).cast("double"))
-        structs.append(
-            F.when(x.isNotNull() & y.isNotNull(), F.struct(F.lit(pid).alias("pid"), x.alias("x"), y.alias("y")))
+        x, y = _number(cols[i]), _number(cols[j])
+        items.append(
+            f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL "
+            f"THEN named_struct('pid', {pid}, 'x', {x}, 'y', {y}) END"
         )
-    return df.select(F.explode(F.array_compact(F.array(*structs))).alias("p")).select("p.*")
+    unpivot = f"explode(array_compact(array({', '.join(items)}))) AS p"
+    return df.selectExpr(unpivot).select("p.*")
 
 
 def _complete_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -90,8 +106,8 @@ def _assemble(spark, cols: list[str], per_pair: DataFrame, diagonal: DataFrame)
     """36-style output: both orders of each pair plus the diagonal, every pair
     present even when it has no complete rows."""
     pairs = _pair_list(cols)
-    xs = F.array(*[F.lit(cols[i]) for i, _ in pairs])
-    ys = F.array(*[F.lit(cols[j]) for _, j in pairs])
+    xs = _text_array([cols[i] for i, _ in pairs])
+    ys = _text_array([cols[j] for _, j in pairs])
     ids = spark.range(len(pairs)).select(F.col("id").cast("int").alias("pid"))
     full = ids.join(per_pair, "pid", "left")
     named = full.select(
@@ -105,12 +121,11 @@ def _assemble(spark, cols: list[str], per_pair: DataFrame, diagonal: DataFrame)
 
 
 def _diagonal(df: DataFrame, cols: list[str]) -> DataFrame:
-    entries = []
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double"))
-        aggs.append(F.when(F.regr_sxx(x, x) > 0, F.lit(1.0)).alias(f"_d{i}"))
-        entries.append(f"{_q(c)}, {_q(c)}, _d{i}")
+    aggs = [
+        F.expr(f"CASE WHEN regr_sxx({_number(c)}, {_number(c)}) > 0 THEN CAST(1.0 AS DOUBLE) END").alias(f"_d{i}")
+        for i, c in enumerate(cols)
+    ]
+    entries = [f"{_q(c)}, {_q(c)}, _d{i}" for i, c in enumerate(cols)]
     return df.agg(*aggs).selectExpr(f"stack({len(cols)}, {', '.join(entries)}) AS (col_x, col_y, corr)")
 
 
