@@ -15,14 +15,14 @@ word links with nothing. Rows with equal ids are rows of their own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components, materialised
+from quarry.llm.components import connected_components, dealt_in_blocks, materialised, spanning_links
 from quarry.llm.textual import Words, chunks, set_hash, shingles, text_bytes
 from quarry.sources.tables import read_table
 
@@ -30,8 +30,8 @@ from quarry.sources.tables import read_table
 # as the rarest of its words; words that share a cell only make the order less good.
 COUNT_BITS = 20
 SLICES = 64
-# Shingles, or rows, that are compared in one task; larger groups are dealt to several.
-BLOCK = 2_000_000
+# Cells of the table that marks documents with a candidate partner.
+ID_CELLS = 1 << 18
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
@@ -97,37 +97,6 @@ def signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def dealt_in_blocks(rows: DataFrame, group: str, weight: F.Column) -> DataFrame:
-    """``rows`` with columns ``i`` and ``j`` that split each group for comparison: any two
-    rows of a group share an (i, j), and none holds much more than two ``BLOCK`` of weight.
-    A group within ``BLOCK`` stays whole."""
-    blocks = rows.groupBy(group).agg(F.ceil(F.sum(weight) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        rows.join(blocks, group).withColumn("own", own).withColumn("other", other)
-        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-        .drop("blocks", "own", "other")
-    )
-
-
-def spanning_links(n: int, linked_to: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[int], list[int]]:
-    """Links of a spanning forest over items 0 to n - 1. ``linked_to(x, rest)`` tells which
-    of the items ``rest`` link with x; items already reached are not asked about again."""
-    members, roots = [], []
-    rest = np.arange(n)
-    while len(rest):
-        root, rest = rest[0], rest[1:]
-        reached = [root]
-        while reached and len(rest):
-            hit = linked_to(reached.pop(), rest)
-            new, rest = rest[hit], rest[~hit]
-            reached.extend(new)
-            members.extend(new)
-            roots.extend([root] * len(new))
-    return members, roots
-
-
 def _links(nodes: np.ndarray, found: tuple[list[int], list[int]]) -> pa.Table:
     return pa.table({"a": pa.array(nodes[found[0]], pa.int64()), "b": pa.array(nodes[found[1]], pa.int64())})
 
@@ -140,7 +109,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"), F.bit_xor(F.hash("node")).alias("who2")
     )
     lists = held.where("holders > 1").groupBy("holders", "who", "who2").agg(F.min("key").alias("key")).select("key")
-    members = postings.join(lists, "key").join(sets.select("node", "cells"), "node")
+    members = dealt_in_blocks(postings.join(lists, "key"), "key", F.col("n")).join(sets.select("node", "cells"), "node")
 
     def meet(group: pa.Table) -> pa.Table:
         nodes, n, position = (group[c].to_numpy() for c in ("node", "n", "position"))
@@ -165,8 +134,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
 
         return _links(nodes, spanning_links(len(nodes), may_link))
 
-    dealt = dealt_in_blocks(members, "key", F.col("n"))
-    return dealt.groupBy("key", "i", "j").applyInArrow(meet, "a long, b long").distinct()
+    return members.groupBy("key", "i", "j").applyInArrow(meet, "a long, b long").distinct()
 
 
 def verified_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -197,10 +165,13 @@ def verified_links(docs: DataFrame, members: DataFrame, size: int, percent: int)
 
         return _links(nodes, spanning_links(len(nodes), link))
 
-    same_id = docs["doc_id"].eqNullSafe(members["doc_id"])
-    texts = docs.join(members, same_id).select("family", "node", "n", "text")
-    dealt = dealt_in_blocks(texts, "family", F.col("n"))
-    return dealt.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
+    dealt = dealt_in_blocks(members, "family", F.col("n"))
+    # Most documents have no candidate partner: a table of bounded size keeps them from the join.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS))
+    cells = members.select(cell.alias("cell")).distinct()
+    likely = docs.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left_semi")
+    texts = likely.join(dealt, likely["doc_id"].eqNullSafe(dealt["doc_id"])).select("family", "node", "text", "i", "j")
+    return texts.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -220,6 +191,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
 
 
+def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, that of the smallest id. Of
+    rows that repeat each other in id and text, one is left."""
+    key = F.xxhash64("doc_id", "text")
+    groups = similar_documents(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"), size, percent)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id.key").alias("_key")).distinct()
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(1)))
+    return docs.withColumn("_key", key).join(kept, "_key").withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
+
+
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of all documents over 4-word shingles at a similarity of 0.85."""
     return similar_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), 4, 85)
