@@ -44,13 +44,17 @@ def word_counts(docs: DataFrame) -> np.ndarray:
             for chunk in chunks(text_bytes(batch.column(0))):
                 hashes = Words(chunk).hashes
                 counts += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=cells)
+        small = counts.max() < 1 << 32  # nearly always; halves what is shuffled
+        parts = np.split(counts.astype(np.uint32) if small else counts, SLICES)
         yield pa.record_batch({
-            "slice": pa.array(range(SLICES), pa.int32()),
-            "counts": pa.array([part.tobytes() for part in np.split(counts, SLICES)], pa.binary()),
+            "slice": pa.array(range(SLICES), pa.int32()), "counts": pa.array([part.tobytes() for part in parts], pa.binary())
         })
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.int64) for c in group["counts"].to_pylist())
+        width = cells // SLICES * 4
+        total = sum(
+            np.frombuffer(c, np.uint32 if len(c) == width else np.int64).astype(np.int64) for c in group["counts"].to_pylist()
+        )
         return pa.table({"slice": group["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "slice int, counts binary"
@@ -103,16 +107,20 @@ def _links(nodes: np.ndarray, found: tuple[list[int], list[int]]) -> pa.Table:
 
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that span the families of sets which may reach the threshold."""
-    postings = sets.select("node", "n", F.posexplode("prefix").alias("position", "key")).repartition("key")
+    # Size and position share a column: this is the largest table that is shuffled.
+    place = (F.shiftleft("n", 32) + F.col("position")).alias("place")
+    postings = sets.select("node", "n", F.posexplode("prefix").alias("position", "key")).select("node", "key", place).repartition("key")
     # Shingles held by the same sets tell the same pairs; the first in order stands for all.
     held = postings.groupBy("key").agg(
         F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"), F.bit_xor(F.hash("node")).alias("who2")
     )
     lists = held.where("holders > 1").groupBy("holders", "who", "who2").agg(F.min("key").alias("key")).select("key")
-    members = dealt_in_blocks(postings.join(lists, "key"), "key", F.col("n")).join(sets.select("node", "cells"), "node")
+    shared = materialised(postings.join(lists, "key"))
+    members = dealt_in_blocks(shared, "key", F.shiftright("place", 32)).join(sets.select("node", "cells"), "node")
 
     def meet(group: pa.Table) -> pa.Table:
-        nodes, n, position = (group[c].to_numpy() for c in ("node", "n", "position"))
+        nodes, place = group["node"].to_numpy(), group["place"].to_numpy()
+        n, position = place >> 32, place & 0xFFFFFFFF
         cells = [np.frombuffer(c, np.uint8) for c in group["cells"].to_pylist()]
         widths = np.array([len(c) for c in cells])
         folded: dict[int, np.ndarray] = {}
