@@ -30,7 +30,8 @@ VOCABULARY = "byte_bpe_50k.json"
 # Splits a text into the pieces that byte-level vocabularies of this family merge within.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces remembered per Python worker before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
+SHORT_PIECE = 32  # bytes; longer pieces are encoded in one pass, with nothing to remember
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -59,14 +60,17 @@ class BytePairCodec:
             parts.setdefault(ids[self.bytes_of[pair[0]] + self.bytes_of[pair[1]]], (*pair, rank))
         self.endings = {t: self._spine(t, 1, parts) for t in ids.values()}
         self.beginnings = {t: self._spine(t, 0, parts) for t in ids.values()}
+        self.tokens = {t.decode("latin-1"): i for t, i in ids.items() if len(t) == 1 or i in parts}
         self.automaton = ahocorasick.Automaton()
-        for token, i in ids.items():
-            if len(token) == 1 or i in parts:
-                self.automaton.add_word(token.decode("latin-1"), (len(token), i))
+        for token, i in self.tokens.items():
+            self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
         self.split = regex.compile(PIECES).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split
         self.compatible: dict[tuple[int, int], bool] = {}
+        self.packed = {i: struct.pack("<I", i) for i in ids.values()}
+        self.number = {packed: i for i, packed in self.packed.items()}
+        self.prefixes: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -96,9 +100,34 @@ class BytePairCodec:
         self.compatible[pair] = fits
         return fits
 
+    def _encode_prefix(self, data: str) -> bytes:
+        """Ids of a short piece, or of a beginning that it shares with other pieces: the
+        last token is the one ending here that fits the last token before it."""
+        ids = self.prefixes.get(data)
+        if ids is None:
+            for before in range(len(data)):
+                token = self.tokens.get(data[before:])
+                if token is None:
+                    continue
+                if not before:
+                    ids = self.packed[token]
+                    break
+                ids = self._encode_prefix(data[:before])
+                pair = (self.number[ids[-4:]], token)
+                known = self.compatible.get(pair)
+                if self._fits(pair) if known is None else known:
+                    ids += self.packed[token]
+                    break
+            self.prefixes[data] = ids
+        return ids
+
     def encode_piece(self, piece: str) -> bytes:
         """Ids of one piece as little-endian 32-bit integers."""
         data = piece.encode("utf-8").decode("latin-1")
+        if len(data) <= SHORT_PIECE:
+            if len(self.prefixes) >= REMEMBERED_PIECES:
+                self.prefixes.clear()
+            return self._encode_prefix(data)
         last = [-1] * (len(data) + 1)  # the last token of each prefix
         start = [0] * (len(data) + 1)
         compatible, fits = self.compatible.get, self._fits
@@ -160,7 +189,8 @@ def encode_column(text: Column, vocabulary: bytes) -> Column:
         own = codec(vocabulary)
         return pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
 
-    return encode(text)
+    # Kept from being evaluated anew for every use of the result.
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(ids: Column, vocabulary: bytes) -> Column:

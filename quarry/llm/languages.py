@@ -34,7 +34,7 @@ ROUNDS = 4
 PIECE_BYTES = 8
 # A longer word is scored in runs of this many characters, so that products stay in range.
 WORD_CHARACTERS = 16
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 _LETTER = regex.compile(r"\p{L}")
 
