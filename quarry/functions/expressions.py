@@ -26,7 +26,7 @@ def parse_count(c: ColumnOrName, allow_sign: bool = True) -> Column:
     garbled text, or a value beyond 64 bits -- is NULL.
     """
     text = F.trim(_col(c))
-    pattern = r"^-?[0-9]+$" if allow_sign else r"^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if allow_sign else r"^[0-9]+\z"
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 

@@ -162,14 +162,13 @@ def spearman_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
         F.sum(w * F.col("rx") * F.col("rx")).alias("sxx"),
         F.sum(w * F.col("ry") * F.col("ry")).alias("syy"),
         F.sum(w * F.col("rx") * F.col("ry")).alias("sxy"),
+        ((F.min("rx") < F.max("rx")) & (F.min("ry") < F.max("ry"))).alias("varied"),
     )
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("m")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("m")
     vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("m")
-    # Rank variances are integers/4 in exact arithmetic; a value within rounding
-    # of zero means a constant column.
-    eps = F.lit(1e-9) * F.col("m") * F.col("m")
-    corr = F.when((vx > eps) & (vy > eps), cov / F.sqrt(vx * vy))
+    # All ranks of a constant column are equal; its variance is zero up to rounding only.
+    corr = F.when(F.col("varied"), cov / F.sqrt(vx * vy))
     per_pair = sums.select("pid", corr.alias("corr"))
     return _assemble(df.sparkSession, cols, per_pair, _diagonal(df, cols))
 

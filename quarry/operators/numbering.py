@@ -12,11 +12,14 @@ edges are; approximate edges only affect balance.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import order_key
 from quarry.operators.joins import join_null_safe
+from quarry.session import cut_lineage, output_root
 
 MAX_BUCKETS = 128
 ROWS_PER_BUCKET = 1_000_000
@@ -57,15 +60,18 @@ def number_values(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_bucket)))),
     )
     stride = F.floor(F.lit(buckets) / F.col("_ranges"))
+    # The edges are approximate, and another evaluation may give others. Range sizes and
+    # rows must see the same ones, so they are stored before use.
+    fixed = partial(cut_lineage, scratch_root=output_root(df.sparkSession, "scratch"))
     spaced = F.filter("_edges", lambda e, i: (i + 1) % stride == 0).alias("_edges")
     edge_aggs = [F.percentile_approx("_key", fractions, accuracy).alias("_edges"), wanted.alias("_ranges")]
     if groups:
         # One row of edges per group, attached by the group keys.
-        edges = keyed.groupBy(*groups).agg(*edge_aggs).select(*groups, spaced)
+        edges = fixed(keyed.groupBy(*groups).agg(*edge_aggs).select(*groups, spaced))
         keyed = join_null_safe(keyed, edges, groups)
     else:
-        # A single edge array, evaluated once as a scalar subquery.
-        keyed = keyed.withColumn("_edges", keyed.agg(*edge_aggs).select(spaced).scalar())
+        # A single edge array, attached as a scalar subquery.
+        keyed = keyed.withColumn("_edges", fixed(keyed.agg(*edge_aggs).select(spaced)).scalar())
     keyed = keyed.withColumn(
         "_bucket", F.size(F.filter("_edges", lambda e: e < F.col("_key")))
     ).drop("_edges")

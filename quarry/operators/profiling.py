@@ -133,7 +133,7 @@ def box_outliers(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
         (F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("_upper"),
     )
     v = F.col(col)
-    return _with_stats(df, fences).where((v < F.col("_lower")) | (v > F.col("_upper"))).drop(
+    return _with_stats(df, fences).where(~F.isnan(v) & ((v < F.col("_lower")) | (v > F.col("_upper")))).drop(
         "_lower", "_upper"
     )
 

@@ -22,7 +22,7 @@ from quarry.sources.tables import (
     create_typed_table,
     insert_by_position,
     read_table,
-    register_tables,
+    stored_table,
     write_and_read,
 )
 
@@ -226,10 +226,10 @@ def vaccination_staged(
 
 
 VACCINATION_VIEW_SQL = """
-CREATE OR REPLACE TEMP VIEW {view} AS
+CREATE OR REPLACE VIEW {view} AS
 WITH joined AS (
   SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
-         CASE WHEN trim(v.new_vaccinations) RLIKE '^-?[0-9]+$'
+         CASE WHEN trim(v.new_vaccinations) RLIKE '^-?[0-9]+\\\\z'
               THEN try_cast(trim(v.new_vaccinations) AS BIGINT) END AS nv
   FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
   WHERE d.continent IS NOT NULL
@@ -247,7 +247,7 @@ FROM joined j JOIN running r ON j.location = r.location AND j.date = r.date
 """
 
 INFECTION_VIEW_SQL = """
-CREATE OR REPLACE TEMP VIEW {view} AS
+CREATE OR REPLACE VIEW {view} AS
 SELECT location, population,
        max(nanvl(total_cases, CAST(NULL AS DOUBLE))) AS highest_infection_count,
        max(try_divide(nanvl(total_cases, CAST(NULL AS DOUBLE)),
@@ -409,13 +409,11 @@ def vaccination_staged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vaccination_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    register_tables(spark, tables_dir, ["epi_deaths", "epi_vaccinations"])
-    return vaccination_view(spark)
+    return vaccination_view(spark, *(stored_table(tables_dir, t) for t in ("epi_deaths", "epi_vaccinations")))
 
 
 def infection_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    register_tables(spark, tables_dir, ["epi_deaths"])
-    return infection_view(spark)
+    return infection_view(spark, stored_table(tables_dir, "epi_deaths"))
 
 
 def location_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,13 +26,11 @@ def write_results(spark: SparkSession, results: dict[str, DataFrame], root: str)
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-def epidemic_run(
-    spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame, needle: str, root: str
-) -> DataFrame:
+def epidemic_run(spark: SparkSession, tables_dir: str, needle: str, root: str) -> DataFrame:
     """The whole epidemic analysis: every result, the typed staging table and the
-    two named views (over ``epi_deaths`` and ``epi_vaccinations``)."""
-    deaths.createOrReplaceTempView("epi_deaths")
-    vaccinations.createOrReplaceTempView("epi_vaccinations")
+    two named views over the stored tables."""
+    deaths = read_table(spark, tables_dir, "epi_deaths")
+    vaccinations = read_table(spark, tables_dir, "epi_vaccinations")
     results = {
         "epi_country_series": epidemic.country_series(deaths),
         "epi_fatality_rate": epidemic.fatality_rate(deaths, needle),
@@ -45,8 +43,8 @@ def epidemic_run(
         "epi_vaccination_staged": epidemic.vaccination_staged(
             spark, deaths, vaccinations, f"{root}/_staging/{epidemic.STAGING_TABLE}"
         ),
-        "epi_vaccination_view": epidemic.vaccination_view(spark),
-        "epi_infection_view": epidemic.infection_view(spark),
+        "epi_vaccination_view": epidemic.vaccination_view_job(spark, tables_dir),
+        "epi_infection_view": epidemic.infection_view_job(spark, tables_dir),
     }
     return write_results(spark, results, root)
 
@@ -123,13 +121,7 @@ def music_run(
 
 
 def epidemic_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return epidemic_run(
-        spark,
-        read_table(spark, tables_dir, "epi_deaths"),
-        read_table(spark, tables_dir, "epi_vaccinations"),
-        epidemic.DEFAULT_NEEDLE,
-        job_root(spark, "epi_analysis_run", tables_dir),
-    )
+    return epidemic_run(spark, tables_dir, epidemic.DEFAULT_NEEDLE, job_root(spark, "epi_analysis_run", tables_dir))
 
 
 def sales_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

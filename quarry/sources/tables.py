@@ -83,7 +83,7 @@ def create_typed_table(
 
 def insert_by_position(df: DataFrame, name: str, overwrite: bool = True) -> None:
     """Insert ``df`` into table ``name`` by column position, casting each value to
-    the table's declared type (``INSERT INTO ... SELECT``)."""
+    the table's declared type (``INSERT INTO ... SELECT``). A value that does not fit is NULL."""
     target = df.sparkSession.table(name).schema
     if len(target.fields) != len(df.columns):
         raise ValueError(
@@ -91,23 +91,17 @@ def insert_by_position(df: DataFrame, name: str, overwrite: bool = True) -> None
         )
     aligned = df.select(
         *[
-            F.col(f"`{src}`").cast(field.dataType).alias(field.name)
+            F.col(f"`{src}`").try_cast(field.dataType).alias(field.name)
             for src, field in zip(df.columns, target.fields)
         ]
     )
     aligned.write.insertInto(name, overwrite=overwrite)
 
 
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query as a temporary view and read it back through the catalog."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def register_tables(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
-    """Expose parquet tables to SQL under their own names."""
-    for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+def stored_table(tables_dir: str, name: str) -> str:
+    """``name`` as SQL reads it from its files. A view over it follows appended and
+    replaced files, which one over a DataFrame does not."""
+    return f"parquet.`{table_path(tables_dir, name)}`"
 
 
 def write_delimited(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:

@@ -89,3 +89,12 @@ def test_panel_quarantines_conflicts(spark, odd_tables_dir, scratch_dir):
     first = panel.count()
     again = epi.panel_ingest(spark, odd_tables_dir, scratch_dir)
     assert again.count() == first
+
+
+def test_view_follows_its_table(spark, tables_dir, scratch_dir):
+    deaths = spark.read.parquet(f"{tables_dir}/epi_deaths.parquet")
+    deaths.where("location < 'C'").write.parquet(f"{scratch_dir}/epi_deaths.parquet")
+    before = epi.infection_view_job(spark, scratch_dir).count()
+    deaths.where("location >= 'C'").write.mode("append").parquet(f"{scratch_dir}/epi_deaths.parquet")
+    after = spark.table("epi_infection_view").count()
+    assert before < after == epi.peak_infection_job(spark, tables_dir).count()

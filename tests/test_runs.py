@@ -18,7 +18,7 @@ def test_sales_run(spark, tables_dir, scratch_dir):
 def test_epidemic_run(spark, tables_dir, scratch_dir):
     deaths = read_table(spark, tables_dir, "epi_deaths")
     vacc = read_table(spark, tables_dir, "epi_vaccinations")
-    got = _manifest(runs.epidemic_run(spark, deaths, vacc, "and", scratch_dir))
+    got = _manifest(runs.epidemic_run(spark, tables_dir, "and", scratch_dir))
     assert len(got) == 11
     assert got["epi_vaccination_progress"] == epidemic.vaccination_progress(deaths, vacc).count()
     assert got["epi_vaccination_staged"] == got["epi_vaccination_view"] == got["epi_vaccination_progress"]
