@@ -179,7 +179,11 @@ def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        predicted, posterior = model.identify(texts.to_pylist())
+        predicted, posterior = [], []
+        for start in range(0, len(texts), 256):
+            names, scores = model.identify(texts.slice(start, 256).to_pylist())
+            predicted += names
+            posterior += scores
         return pa.StructArray.from_arrays(
             [pa.array(predicted, pa.string()), pa.array(posterior, pa.float64())], names=["lang_pred", "score"]
         )

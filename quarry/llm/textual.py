@@ -37,9 +37,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_bytes(column: pa.Array) -> list[bytes]:
+def text_bytes(column: pa.Array) -> Iterator[bytes]:
     """UTF-8 bytes of each text; a null text is empty."""
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+    for start in range(0, len(column), 256):
+        for text in column.slice(start, 256).cast(pa.binary()).to_pylist():
+            yield text or b""
 
 
 def chunks(texts: Iterable[bytes], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:

@@ -220,7 +220,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(text_bytes(texts)))
+        return pa.array([score for part in chunks(text_bytes(texts)) for score in model.scores(part)], pa.float64())
 
     scored = docs.withColumn("score", F.lit(0.0) if model is None else score("text"))
     return scored.withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))
