@@ -30,7 +30,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # Splits a text into the pieces that byte-level vocabularies of this family merge within.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces remembered per Python worker before it starts afresh.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 120_000
 SHORT_PIECE = 32  # bytes; longer pieces are encoded in one pass, with nothing to remember
 
 
@@ -42,22 +42,34 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(definition: bytes) -> dict[int, bytes]:
+    """The bytes that each id stands for; all that decoding needs."""
+    spec, alphabet = json.loads(definition), byte_alphabet()
+    tokens = {i: bytes(alphabet[c] for c in t) for t, i in spec["model"]["vocab"].items() if set(t) <= alphabet.keys()}
+    return tokens | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> str:
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
+
 class BytePairCodec:
-    """Encoder and decoder for one vocabulary file of the ``tokenizers`` format."""
+    """Encoder for one vocabulary file of the ``tokenizers`` format."""
 
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
         alphabet = byte_alphabet()
         ids = {bytes(alphabet[c] for c in t): i for t, i in spec["model"]["vocab"].items() if set(t) <= alphabet.keys()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.rank: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
+        names = {i: t for t, i in ids.items()}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = tuple(ids[bytes(alphabet[c] for c in x)] for x in (left, right))
             self.rank[pair] = rank
-            parts.setdefault(ids[self.bytes_of[pair[0]] + self.bytes_of[pair[1]]], (*pair, rank))
+            parts.setdefault(ids[names[pair[0]] + names[pair[1]]], (*pair, rank))
         self.endings = {t: self._spine(t, 1, parts) for t in ids.values()}
         self.beginnings = {t: self._spine(t, 0, parts) for t in ids.values()}
         self.tokens = {t.decode("latin-1"): i for t, i in ids.items() if len(t) == 1 or i in parts}
@@ -163,9 +175,6 @@ class BytePairCodec:
                 out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
-
 
 @functools.lru_cache(maxsize=2)
 def codec(definition: bytes) -> BytePairCodec:
@@ -198,8 +207,8 @@ def decode_column(ids: Column, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(values: pa.Array) -> pa.Array:
-        own = codec(vocabulary)
-        return pa.array([own.decode(v.as_py() or b"") for v in values], pa.string())
+        tokens = token_bytes(vocabulary)
+        return pa.array([decode_ids(v.as_py() or b"", tokens) for v in values], pa.string())
 
     return decode(ids)
 
