@@ -17,6 +17,7 @@ import functools
 import json
 import os
 import struct
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -32,6 +33,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # Pieces remembered per Python worker before it starts afresh.
 REMEMBERED_PIECES = 120_000
 SHORT_PIECE = 32  # bytes; longer pieces are encoded in one pass, with nothing to remember
+# Results go back to Spark after so many rows, so that a worker holds few of them.
+ROWS_AT_ONCE = 256
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -190,13 +193,20 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def encode_column(text: Column, vocabulary: bytes) -> Column:
     """Token ids of ``text`` as little-endian unsigned 32-bit integers, in a binary column."""
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(vocabulary)
-        return pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
+        for texts in slices(batches):
+            yield pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
 
     # Kept from being evaluated anew for every use of the result.
     return encode.asNondeterministic()(text)
@@ -206,9 +216,10 @@ def decode_column(ids: Column, vocabulary: bytes) -> Column:
     """The text that a column made by ``encode_column`` stands for."""
 
     @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_bytes(vocabulary)
-        return pa.array([decode_ids(v.as_py() or b"", tokens) for v in values], pa.string())
+        for values in slices(batches):
+            yield pa.array([decode_ids(v.as_py() or b"", tokens) for v in values], pa.string())
 
     return decode(ids)
 
