@@ -227,23 +227,12 @@ def vaccination_staged(
 
 VACCINATION_VIEW_SQL = """
 CREATE OR REPLACE VIEW {view} AS
-WITH joined AS (
-  SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
-         CASE WHEN trim(v.new_vaccinations) RLIKE '^-?[0-9]+\\\\z'
-              THEN try_cast(trim(v.new_vaccinations) AS BIGINT) END AS nv
-  FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
-  WHERE d.continent IS NOT NULL
-), per_day AS (
-  SELECT location, date, sum(nv) AS day_total FROM joined GROUP BY location, date
-), running AS (
-  SELECT location, date,
-         sum(day_total) OVER (PARTITION BY location ORDER BY date
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rolling
-  FROM per_day
-)
-SELECT j.continent, j.location, j.date, j.population, j.new_vaccinations,
-       r.rolling AS rolling_people_vaccinated
-FROM joined j JOIN running r ON j.location = r.location AND j.date = r.date
+SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
+       sum(CASE WHEN trim(v.new_vaccinations) RLIKE '^-?[0-9]+\\\\z'
+                THEN try_cast(trim(v.new_vaccinations) AS BIGINT) END)
+         OVER (PARTITION BY d.location ORDER BY d.date) AS rolling_people_vaccinated
+FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
+WHERE d.continent IS NOT NULL
 """
 
 INFECTION_VIEW_SQL = """

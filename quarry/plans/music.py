@@ -25,7 +25,7 @@ from quarry.functions import (
 from quarry.operators.correlation import pearson_pairs
 from quarry.operators.profiling import null_profile
 from quarry.operators.ranking import peak_period, rank_within, semi_join_keys, top_k, top_k_with_others
-from quarry.operators.regression import line_aggregates, predict_line
+from quarry.operators.regression import line_aggregates, linear_fit, linear_predict, predict_line
 from quarry.session import output_root
 from quarry.sources import schemas
 from quarry.sources.tables import read_table, write_and_read
@@ -210,6 +210,22 @@ def artist_release_trend(
     )
 
 
+def attribute_plays_model(tracks: DataFrame, cutoff_year: int = 2022) -> DataFrame:
+    """Play counts fitted on all audio attributes together, trained on releases up to
+    ``cutoff_year`` and predicted for every track. Tracks lacking the year, the plays or
+    an attribute are left out; without training rows predictions are NULL."""
+    plays = track_plays(tracks).withColumn("_label", F.col("streams").cast("double"))
+    rows = plays.select("row_id", "released_year", "streams", "_label", *AUDIO_ATTRIBUTES).dropna()
+    is_train = F.col("released_year") <= cutoff_year
+    train = rows.where(is_train)
+    if train.isEmpty():
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = linear_predict(linear_fit(train, AUDIO_ATTRIBUTES, "_label"), rows, AUDIO_ATTRIBUTES)
+    split = F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split")
+    return scored.select(split, "row_id", "released_year", "streams", "prediction")
+
+
 def _top_credits(plays: DataFrame, k: int) -> DataFrame:
     totals = plays.groupBy("artist_names").agg(F.sum("streams").alias("total_streams"))
     order = [F.col("total_streams").desc_nulls_last(), F.col("artist_names").asc_nulls_first()]
@@ -413,6 +429,10 @@ def artist_release_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artist_release_trend(_tracks(spark, tables_dir))
 
 
+def attribute_plays_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribute_plays_model(_tracks(spark, tables_dir))
+
+
 def artist_best_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artist_best_year(_tracks(spark, tables_dir))
 

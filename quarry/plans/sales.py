@@ -132,17 +132,16 @@ def duplicate_report(sales: DataFrame) -> DataFrame:
     return (
         numbered.where(F.col("row_num") >= 2)
         .select("unique_id", *DUPLICATE_KEYS, "row_num")
-        .orderBy("property_address")
+        .orderBy("property_address", "unique_id")  # the id spreads sales without an address over tasks
     )
 
 
 def clean_dedup(sales: DataFrame) -> DataFrame:
     """The cleaned table with repeated sales removed, keeping each group's first
     record (lowest id); the removed rows are those of the duplicate report."""
-    prepared = fill_address(sales).withColumn("_day", midnight("sale_date"))
+    filled = fill_address(sales).withColumn("_day", midnight("sale_date"))
     keys = ["parcel_id", "property_address", "sale_price", "_day", "legal_reference"]
-    firsts = first_of_groups(prepared.select("unique_id", *keys), keys, "unique_id").select("unique_id")
-    return clean_table(sales).join(firsts, "unique_id", "left_semi")
+    return clean_rows(first_of_groups(filled, keys, "unique_id")).select(*CLEAN_COLUMNS)
 
 
 def parcel_sale_counts(sales: DataFrame) -> DataFrame:

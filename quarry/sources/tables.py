@@ -200,7 +200,8 @@ def merge_by_keys(
     folder being replaced.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = batch.dropDuplicates(keys).withColumn("_bucket", bucket)
+    # Read three times below, so the batch is computed once and stored.
+    incoming = cut_lineage(batch.dropDuplicates(keys).withColumn("_bucket", bucket), f"{target}_scratch")
     touched = incoming.select("_bucket").distinct()
     existing = spark.read.schema(incoming.schema).parquet(target)
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])

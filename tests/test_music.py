@@ -65,6 +65,19 @@ def test_parse_plays_edge_cases(spark):
     assert out == [12, None, None, None, 3000000000, None, None]
 
 
+def test_attribute_model_finds_known_coefficients(spark):
+    # Made-up tracks whose plays are 1000 + 30 * danceability + 7 * energy.
+    tracks = spark.range(40).selectExpr(
+        "id AS row_id", "CAST(2000 + id AS INT) AS released_year", "id * 7 % 11 AS danceability", "id * 5 % 13 AS energy",
+        *[f"id * {n} % 17 AS {name}" for n, name in enumerate(music.AUDIO_ATTRIBUTES, 2) if name not in ("danceability", "energy")],
+    ).withColumn("streams", F.expr("CAST(1000 + 30 * danceability + 7 * energy AS STRING)"))
+    unreadable = tracks.where("row_id = 0").withColumn("streams", F.lit("n/a"))
+    out = music.attribute_plays_model(tracks.union(unreadable)).collect()
+    assert sorted(r.row_id for r in out if r.split == "test") == list(range(23, 40)) and len(out) == 40
+    assert all(r.prediction == pytest.approx(r.streams, abs=1e-4) for r in out)
+    assert {r.prediction for r in music.attribute_plays_model(tracks, 1999).collect()} == {None}
+
+
 def test_rank_keeps_ties(spark):
     df = spark.createDataFrame(
         [(1, 2001, "a", "9"), (2, 2002, "b", "7"), (3, 2003, "c", "7"), (4, 2004, "d", "5")],
