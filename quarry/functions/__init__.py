@@ -7,7 +7,6 @@ from quarry.functions.expressions import (
     is_missing,
     midnight,
     nan_to_null,
-    order_key,
     parse_count,
     parse_plays,
     part_from_right,
@@ -27,7 +26,6 @@ __all__ = [
     "is_missing",
     "midnight",
     "nan_to_null",
-    "order_key",
     "parse_count",
     "parse_plays",
     "part_from_right",

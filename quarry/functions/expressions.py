@@ -128,26 +128,6 @@ def truncate_to_long(c: ColumnOrName) -> Column:
     return _col(c).try_cast("bigint")
 
 
-def order_key(c: ColumnOrName, data_type: str) -> Column:
-    """A double that never decreases as the value increases.
-
-    Used to cut a column into value ranges with approximate quantiles, which only
-    accept numbers. Numbers and dates map to themselves; text maps to its first
-    six UTF-8 bytes read as a big-endian integer, which follows Spark's (binary,
-    code point) string order.
-    """
-    col = _col(c)
-    if data_type == "string":
-        head = F.hex(F.substr(F.encode(col, "UTF-8"), F.lit(1), F.lit(6)))
-        padded = F.rpad(head, 12, "0")
-        return F.conv(padded, 16, 10).cast("double")
-    if data_type in ("date",):
-        return F.unix_date(col).cast("double")
-    if data_type in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(col.cast("timestamp")).cast("double")
-    return col.cast("double")
-
-
 __all__ = [
     "contains_ignore_case",
     "date_from_parts",
@@ -155,7 +135,6 @@ __all__ = [
     "is_missing",
     "midnight",
     "nan_to_null",
-    "order_key",
     "parse_count",
     "parse_plays",
     "part_from_right",

@@ -50,9 +50,10 @@ def fill_from_peers(df: DataFrame, key: str, row_id: str, col: str) -> DataFrame
 
 
 def number_duplicates(df: DataFrame, keys: list[str], row_id: str, out: str = "row_num") -> DataFrame:
-    """Number rows 1, 2, ... within each group of equal ``keys`` (NULLs equal) by
-    ascending ``row_id``."""
-    return row_numbers(df, keys, row_id, out=out)
+    """The rows whose ``keys`` (NULLs equal) occur more than once, numbered 1, 2, ... within
+    each group by ascending ``row_id``. Rows without a copy drop out before the numbering."""
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
+    return row_numbers(join_null_safe(df, repeated, keys, "left_semi"), keys, row_id, out=out)
 
 
 def first_of_groups(df: DataFrame, keys: list[str], row_id: str) -> DataFrame:

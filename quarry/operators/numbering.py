@@ -3,26 +3,30 @@
 Ranking every distinct value of a column (dictionary codes, mid-ranks for rank
 correlation, exact order statistics, row numbers inside a huge group) is often
 written as ``row_number().over(Window.orderBy(v))``, which sends the whole column
-through one task. Here the values are cut into ``buckets`` value ranges whose
-edges are approximate quantiles (so ranges hold about the same number of
-distinct values), each range is numbered in its own task, and the ranges are
-shifted by the prefix sums of the range sizes. The result is exact whatever the
-edges are; approximate edges only affect balance.
+through one task. Here Spark's range partitioning spreads the rows in sorted order,
+each partition is numbered in its own task, and the partitions are shifted by the
+prefix sums of their sizes. The number of ranges is that of the session's shuffle
+partitions, so it grows with the deployment and not with any limit set here.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import order_key
 from quarry.operators.joins import join_null_safe
 from quarry.session import cut_lineage, output_root
 
-MAX_BUCKETS = 128
-ROWS_PER_BUCKET = 1_000_000
+
+def in_sorted_ranges(df: DataFrame, keys: list[str], ranges: int | None = None) -> DataFrame:
+    """``df`` with ``_range``, which never falls as ``keys`` rise; equal keys share one.
+
+    Range borders come from a sample, and another evaluation may draw other ones. Sizes
+    and rows must see the same borders, so the rows are stored with their range.
+    """
+    columns = [F.col(f"`{k}`") for k in keys]
+    spread = df.repartitionByRange(*([ranges] if ranges else []), *columns)
+    return cut_lineage(spread.withColumn("_range", F.spark_partition_id()), output_root(df.sparkSession, "scratch"))
 
 
 def number_values(
@@ -30,83 +34,47 @@ def number_values(
     value: str,
     groups: list[str] | None = None,
     weight: str | None = None,
-    buckets: int = MAX_BUCKETS,
-    accuracy: int = 8 * MAX_BUCKETS,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Number the rows of ``df`` by ``value`` within each group.
 
-    ``df`` must hold non-NULL values. Each group is cut into
-    ``ceil(rows / rows_per_bucket)`` value ranges (at most ``buckets``), so a
-    small group is numbered by one window task and a large one is spread over
-    many. Adds these columns:
+    ``df`` must hold non-NULL values. Adds these columns:
 
     * ``_index``: 0-based position of the row in ascending ``value`` order within
       its group (ties broken arbitrarily, so pass distinct values for dense codes);
     * ``_before``: sum of ``weight`` (or row count) over rows placed before it;
     * ``_total``: sum of ``weight`` (or row count) over the whole group.
 
-    The windows over bucket sizes see at most ``buckets`` rows per group.
+    The windows over range sizes see at most one row per range and group. ``ranges``
+    sets the number of ranges; without it the session's settings decide.
     """
     groups = list(groups or [])
-    data_type = dict(df.dtypes)[value]
-    fractions = [i / buckets for i in range(1, buckets)]
-    keyed = df.withColumn("_key", order_key(F.col(f"`{value}`"), data_type))
-    wcol = F.col(f"`{weight}`") if weight else F.lit(1).cast("bigint")
-    keyed = keyed.withColumn("_w", wcol)
-
-    wanted = F.least(
-        F.lit(buckets),
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_bucket)))),
-    )
-    stride = F.floor(F.lit(buckets) / F.col("_ranges"))
-    # The edges are approximate, and another evaluation may give others. Range sizes and
-    # rows must see the same ones, so they are stored before use.
-    fixed = partial(cut_lineage, scratch_root=output_root(df.sparkSession, "scratch"))
-    spaced = F.filter("_edges", lambda e, i: (i + 1) % stride == 0).alias("_edges")
-    edge_aggs = [F.percentile_approx("_key", fractions, accuracy).alias("_edges"), wanted.alias("_ranges")]
-    if groups:
-        # One row of edges per group, attached by the group keys.
-        edges = fixed(keyed.groupBy(*groups).agg(*edge_aggs).select(*groups, spaced))
-        keyed = join_null_safe(keyed, edges, groups)
-    else:
-        # A single edge array, attached as a scalar subquery.
-        keyed = keyed.withColumn("_edges", fixed(keyed.agg(*edge_aggs).select(spaced)).scalar())
-    keyed = keyed.withColumn(
-        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col("_key")))
-    ).drop("_edges")
-
-    sizes = keyed.groupBy(*groups, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wsum")
-    )
-    prior = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    weighted = df.withColumn("_w", F.col(f"`{weight}`") if weight else F.lit(1).cast("bigint"))
+    ranged = in_sorted_ranges(weighted, [*groups, value], ranges)
+
+    sizes = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wsum"))
     whole = Window.partitionBy(*groups)
+    prior = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *groups,
-        "_bucket",
+        "_range",
         F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_wsum").over(prior), F.lit(0)).alias("_off_w"),
         F.sum("_wsum").over(whole).alias("_total"),
     )
-    keyed = join_null_safe(keyed, offsets, [*groups, "_bucket"])
+    placed = join_null_safe(ranged, offsets, [*groups, "_range"])
 
-    within = Window.partitionBy(*groups, "_bucket").orderBy(F.col(f"`{value}`"))
+    within = Window.partitionBy(*groups, "_range").orderBy(F.col(f"`{value}`"))
     earlier = within.rowsBetween(Window.unboundedPreceding, -1)
-    return keyed.withColumn(
+    return placed.withColumn(
         "_index", (F.col("_off_n") + F.row_number().over(within) - 1).cast("bigint")
     ).withColumn(
         "_before", F.col("_off_w") + F.coalesce(F.sum("_w").over(earlier), F.lit(0))
-    ).drop("_key", "_w", "_bucket", "_off_n", "_off_w")
+    ).drop("_w", "_range", "_off_n", "_off_w")
 
 
 def dense_codes(
-    values: DataFrame,
-    value: str,
-    groups: list[str] | None = None,
-    order_by: str | None = None,
-    buckets: int = MAX_BUCKETS,
+    values: DataFrame, value: str, groups: list[str] | None = None, order_by: str | None = None
 ) -> DataFrame:
     """0-based dense codes for distinct values.
 
@@ -115,29 +83,19 @@ def dense_codes(
     unique within a group. Returns groups, value and ``code``.
     """
     groups = list(groups or [])
-    order_col = order_by or value
-    numbered = number_values(values, order_col, groups=groups, buckets=buckets)
+    numbered = number_values(values, order_by or value, groups=groups)
     return numbered.select(*groups, value, F.col("_index").alias("code"))
 
 
 def row_numbers(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    out: str = "row_num",
-    buckets: int = 64,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    df: DataFrame, keys: list[str], order: str, out: str = "row_num", ranges: int | None = None
 ) -> DataFrame:
     """1-based row numbers inside each group of ``keys`` by a unique ``order``
     column, NULL keys grouping together.
 
     Equivalent to ``row_number().over(Window.partitionBy(keys).orderBy(order))``
-    but a group larger than one task can hold is split into value ranges first,
-    so a hot group of copies does not serialise on one executor.
+    but a large group is spread over several ranges, so a hot group of copies does
+    not serialise on one executor.
     """
-    numbered = number_values(
-        df, order, groups=keys, buckets=buckets, accuracy=8 * buckets, rows_per_bucket=rows_per_bucket
-    )
-    return numbered.withColumn(out, (F.col("_index") + 1).cast("int")).drop(
-        "_index", "_before", "_total"
-    )
+    numbered = number_values(df, order, groups=keys, ranges=ranges)
+    return numbered.withColumn(out, (F.col("_index") + 1).cast("int")).drop("_index", "_before", "_total")
