@@ -2,12 +2,13 @@
 
 Each reader checks the file's header against the expected layout, reads the
 values with a declared schema (no inference pass over the data), fixes up the
-column names and writes the typed table, replacing an earlier load.
+column names and writes the typed table, replacing an earlier load. Files whose quoted
+values hold line breaks need ``multi_line``; Spark then reads each file in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,29 +36,19 @@ def with_file_order(df: DataFrame, out: str = "row_id") -> DataFrame:
     by position in the file).
 
     Within one file Spark's scan splits follow the byte offset, so
-    ``monotonically_increasing_id`` grows with the line position; rows are
-    numbered per file with ``number_values`` and shifted by the row counts of
-    the files before (one row per file, so that window is small).
+    ``monotonically_increasing_id`` grows with the line position.
     """
-    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    numbered = number_values(tagged, "_pos", groups=["_file"])
-    files = numbered.groupBy("_file").agg(F.max("_total").alias("_rows"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    placed = numbered.join(F.broadcast(offsets), "_file")
-    return placed.withColumn(out, (F.col("_offset") + F.col("_index")).cast("bigint")).drop(
-        "_file", "_pos", "_index", "_before", "_total", "_offset"
-    )
-
-
-def ingest_films_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    numbered = number_values(df.withColumn("_place", place), "_place")
+    return numbered.withColumnRenamed("_index", out).drop("_place", "_before", "_total")
+
+
+def ingest_films_csv(spark: SparkSession, path: str, target: str, multi_line: bool = False) -> DataFrame:
     """Film catalogue text (header of data columns, no row id) -> typed table
     with ``row_id`` = 0-based line position after the header."""
     layout = _without(schemas.FILMS, "row_id")
     _check_header(read_header(spark, path), layout.names, path)
-    rows = with_file_order(read_delimited(spark, path, layout))
+    rows = with_file_order(read_delimited(spark, path, layout, multi_line=multi_line))
     return write_and_read(rows.select(*schemas.FILMS.names), target)
 
 
@@ -68,17 +59,17 @@ def plain_track_name(header: str) -> str:
     return header[: -len(PERCENT_SUFFIX)] if header.endswith(PERCENT_SUFFIX) else header
 
 
-def ingest_tracks_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+def ingest_tracks_csv(spark: SparkSession, path: str, target: str, multi_line: bool = False) -> DataFrame:
     """Track-list export text -> typed track table: the unnamed index column
     becomes ``row_id``, odd headers get plain names, play counts stay text."""
     plain = [plain_track_name(h) for h in read_header(spark, path)]
     _check_header(plain, schemas.TRACKS.names, path)
-    return write_and_read(read_delimited(spark, path, schemas.TRACKS), target)
+    return write_and_read(read_delimited(spark, path, schemas.TRACKS, multi_line=multi_line), target)
 
 
-def ingest_sales_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+def ingest_sales_csv(spark: SparkSession, path: str, target: str, multi_line: bool = False) -> DataFrame:
     """Sales export text -> typed sales table; header names are trimmed before
     they are checked (the export writes ``'unique_id '``)."""
     trimmed = [h.strip() for h in read_header(spark, path)]
     _check_header(trimmed, schemas.PROPERTY_SALES.names, path)
-    return write_and_read(read_delimited(spark, path, schemas.PROPERTY_SALES), target)
+    return write_and_read(read_delimited(spark, path, schemas.PROPERTY_SALES, multi_line=multi_line), target)

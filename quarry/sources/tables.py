@@ -188,11 +188,19 @@ def read_bucketed_table(spark: SparkSession, like: DataFrame, target: str) -> Da
 
 
 def merge_by_keys(
-    spark: SparkSession, batch: DataFrame, target: str, keys: list[str], buckets: int = MERGE_BUCKETS
+    spark: SparkSession,
+    batch: DataFrame,
+    target: str,
+    keys: list[str],
+    buckets: int = MERGE_BUCKETS,
+    newest: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the parquet table at ``target`` by ``keys``: matched
     keys are replaced, new keys inserted, so re-sending a batch changes nothing.
 
+    Of several rows with equal keys in one batch, that with the highest ``newest``
+    counts. Ties, and batches without such a column, go by the values of the whole row.
+
     The table is partitioned by a hash bucket of the keys. Only buckets the batch
     touches are read, merged and rewritten (dynamic partition overwrite), so a
     merge costs the size of those buckets, not of the whole table. The merged
@@ -201,7 +209,9 @@ def merge_by_keys(
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     # Read three times below, so the batch is computed once and stored.
-    incoming = cut_lineage(batch.dropDuplicates(keys).withColumn("_bucket", bucket), f"{target}_scratch")
+    row = F.struct(*([F.col(newest).alias("_newest")] if newest else []), *batch.columns)
+    latest = batch.groupBy(*keys).agg(F.max(row).alias("_row")).select("_row.*").select(*batch.columns)
+    incoming = cut_lineage(latest.withColumn("_bucket", bucket), f"{target}_scratch")
     touched = incoming.select("_bucket").distinct()
     existing = spark.read.schema(incoming.schema).parquet(target)
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])

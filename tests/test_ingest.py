@@ -3,7 +3,7 @@ import os
 import pytest
 
 from quarry.sources.ingest import ingest_sales_csv, ingest_tracks_csv, plain_track_name, with_file_order
-from quarry.sources.tables import read_delimited
+from quarry.sources.tables import create_bucketed_table, merge_by_keys, read_delimited
 
 # A made-up track-list export: unnamed index column, odd header names, a title
 # holding a comma and quotes, an empty play count and a missing key.
@@ -52,3 +52,21 @@ def test_file_order_row_ids(spark, scratch_dir):
     df = read_delimited(spark, path, T.StructType([T.StructField("v", T.LongType())]))
     got = sorted((r.row_id, r.v) for r in with_file_order(df).collect())
     assert got == [(k, (k // 500) * 1000 + k % 500) for k in range(1000)]
+
+
+def test_line_breaks_inside_quoted_values(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "tracks.csv")
+    with open(path, "w") as fh:
+        fh.write(TRACK_EXPORT.replace("9,B,", '9,"B\nC",'))  # a title broken on purpose
+    rows = ingest_tracks_csv(spark, path, os.path.join(scratch_dir, "table"), multi_line=True).orderBy("row_id").collect()
+    assert [r.track_name for r in rows] == ['Song "A", live', "B\nC"]
+
+
+def test_merge_takes_the_newest_version_of_a_key(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "merged")
+    batch = spark.createDataFrame([(1, "a", 5), (1, "b", 3), (2, "c", 1), (None, "d", 1)], "id long, v string, at int")
+    create_bucketed_table(batch, target)
+    merge_by_keys(spark, batch, target, ["id"], newest="at")
+    later = spark.createDataFrame([(2, "x", 7), (2, "y", 7), (3, "z", None)], "id long, v string, at int")
+    rows = merge_by_keys(spark, later, target, ["id"], newest="at").collect()
+    assert {(r.id, r.v) for r in rows} == {(1, "a"), (2, "y"), (3, "z"), (None, "d")}
