@@ -98,26 +98,23 @@ def linked_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         codes, table = np.array(group["codes"].to_pylist(), np.int32), group["table"][0].as_py()
         places = (vectors @ directions(vectors.shape[1], DIRECTIONS, 2)).astype(np.float32)
-        order = np.argsort(places[:, 0], kind="stable")
-        node, times, block, vectors, codes, places = (x[order] for x in (node, times, block, vectors, codes, places))
         across = group["i"][0].as_py() != group["j"][0].as_py()
         label, links = np.arange(len(node)), np.zeros(len(node), np.int64)
         for a in range(0, len(node), 128):
-            queries = slice(a, a + 128)
-            first = np.searchsorted(places[:, 0], places[a, 0] - width)
-            last = np.searchsorted(places[:, 0], places[queries, 0][-1] + width, "right")
-            collisions = np.zeros((len(places[queries]), last - first), np.uint8)
+            # Each pair is looked at from its earlier end and counts for both.
+            collisions = np.zeros((len(node[a : a + 128]), len(node) - a), np.uint8)
             for d in range(DIRECTIONS):
-                collisions += np.abs(places[queries, d, None] - places[first:last, d]) <= width
+                collisions += np.abs(places[a : a + 128, d, None] - places[a:, d]) <= width
             q, o = np.nonzero(collisions >= needed)
-            q, o = q + a, o + first
-            new = (q != o) & ~(codes[q, :table] == codes[o, :table]).any(1)
+            q, o = q + a, o + a
+            new = (q < o) & ~(codes[q, :table] == codes[o, :table]).any(1)
             if across:
                 new &= block[q] != block[o]
             q, o = q[new], o[new]
             close = np.einsum("nd,nd->n", vectors[q], vectors[o]) >= cosine
             q, o = q[close], o[close]
             np.add.at(links, q, times[o])
+            np.add.at(links, o, times[q])
             for start, end in zip(*(np.searchsorted(q, np.unique(q), side) for side in ("left", "right"))):
                 joined = np.unique(label[np.append(o[start:end], q[start])])
                 if len(joined) > 1:

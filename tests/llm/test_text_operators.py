@@ -94,6 +94,21 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch, rows):
     assert all(found[i].kept and found[i].n_links == 0 for i, _ in odd)
 
 
+def test_pairs_near_the_threshold_are_found_in_a_crowded_cell(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 10_000)  # one cell for all
+    random_source = np.random.default_rng(4)
+    one, other = random_source.normal(size=(2, 1500, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = random_source.uniform(0.9001, 0.93, (1500, 1))
+    table = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * other])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in embeddings.similar_vectors(frame).collect()}
+    assert all(links[i] == links[i + 1500] for i in range(1500))
+    assert sum(links[i] for i in range(1500)) >= embeddings.RECALL * 1500
+
+
 def test_mix_reaches_its_targets(spark):
     texts = ["w " * (1 + i % 7) for i in range(600)] + [None]
     docs = documents(spark, texts, size="clash").withColumn("source", F.when(F.col("doc_id") % 4 > 0, F.concat(F.lit("s"), F.col("doc_id") % 4)))
