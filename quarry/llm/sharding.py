@@ -6,15 +6,20 @@ buckets end to end; equal stretches of that order are the shards, so their recor
 differ by one at most. A task that runs again deals and shuffles in the same way.
 
 Equal records are counted before the scatter and drawn for themselves after it, so no
-bucket depends on how often a record repeats. An empty table gives no shards.
+bucket depends on how often a record repeats. A table without equal records is scattered as
+it is read. The table is read several times and has to give the same records each time. An
+empty table gives no shards.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import materialised
+from quarry.session import output_root
 from quarry.sources.tables import read_table, write_table
 
 SHARDS = 16
@@ -34,10 +39,13 @@ def shuffle_into_shards(
     ).first()
     buckets = max(1, -(-total.rows // BUCKET_ROWS), -(-int(total.bytes or 0) // BUCKET_BYTES))
 
-    counted = records.groupBy(*columns).agg(F.count("*").alias("_times"))
-    single = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_times")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(buckets))
-    scattered = materialised(single.withColumn("_bucket", bucket).repartition(buckets, "_bucket"))
+    repeats = records.groupBy(F.xxhash64(*columns)).agg(F.count("*").alias("_times")).where("_times > 1")
+    if repeats.isEmpty():
+        single = records.withColumn("_copy", F.lit(1).cast("long"))
+    else:
+        counted = materialised(records.groupBy(*columns).agg(F.count("*").alias("_times")))
+        single = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).drop("_times")
+    scattered = single.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(buckets)))
 
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = scattered.groupBy("_bucket").agg(F.count("*").alias("_rows")).select(
@@ -63,15 +71,17 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def shard_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deals all documents to shards by equal counts. ``size`` is the bytes of a text and
-    its end mark; ``text_crc32`` tells texts apart."""
+    """Writes all documents to shards of equal counts and lists them as stored. ``size`` is
+    the bytes of a text and its end mark; ``text_crc32`` tells texts apart."""
     text = F.coalesce("text", F.lit(""))
-    records = read_table(spark, tables_dir, "documents").select(
+    documents = read_table(spark, tables_dir, "documents")
+    sharded = shuffle_into_shards(documents, record_bytes=F.octet_length(text) + 100)
+    folder = f"{output_root(spark, 'document_shards')}/{uuid.uuid4().hex}"
+    write_shards(sharded, folder)
+    return spark.read.schema(sharded.schema).parquet(folder).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(records).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

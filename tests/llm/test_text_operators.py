@@ -134,6 +134,18 @@ def test_shards_hold_every_row_once_in_gapless_slots(spark, monkeypatch):
     assert sharding.shuffle_into_shards(records.limit(0)).count() == 0
 
 
+def test_shards_on_disk_hold_whole_documents(spark, small_tables_dir):
+    listed = sharding.shard_documents_job(spark, small_tables_dir)
+    folders = {os.path.dirname(os.path.dirname(f)) for f in listed.inputFiles()}
+    assert len(folders) == 1
+    stored = spark.read.parquet(folders.pop())
+    documents = spark.read.parquet(f"{small_tables_dir}/documents.parquet")
+    assert Counter(stored.select(*documents.columns).collect()) == Counter(documents.collect())
+    places = {(r.doc_id, r.shard, r.slot) for r in stored.collect()}
+    assert places == {(r.doc_id, r.shard, r.slot) for r in listed.collect()}
+    assert {r.shard for r in listed.collect()} == set(range(sharding.SHARDS))
+
+
 def test_quality_measures_and_proven_cutoffs(spark):
     texts = ODD_TEXTS + ["a b c d e f a b c d e", "one\ntwo\none\n\n\n", "#$ ok && <b>"]
     for row in quality.measure(documents(spark, texts)).collect():
