@@ -30,7 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the classifier, fitted on ``labels``, finds toxic."""
-    model = toxicity.fit(toxicity.sample_labelled(docs, read_table(spark, sf_dir, "labels")))
+    model = toxicity.fit_documents(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 

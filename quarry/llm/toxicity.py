@@ -3,9 +3,10 @@
 A word's embedding is the sum of those of its hash and of the hashes of its first letters,
 so that an unseen form of a known stem still counts. Filters one, two and three words wide
 run over the whole text; the strongest response of each filter decides. The model is fitted
-on a bounded sample of labelled documents (``SAMPLE_DOCUMENTS`` of each label). Part of the
-sample sets a threshold for each language, which the model tells from the words alone, and
-scores are shifted so that every language's threshold is ``CUTOFF``.
+on a bounded sample of labelled documents (``SAMPLE_DOCUMENTS`` of each label). All other
+labelled documents, long ones too, are then scored to set a threshold for each language,
+which the model tells from the words alone. Scores are shifted so that every language's
+threshold is ``CUTOFF``.
 
 A null or empty text has no words and gets the score of an empty one; without labels of
 both kinds every score is 0.
@@ -30,7 +31,8 @@ FILTERS = 4  # of each width
 SIZE = 8  # of an embedding
 EPOCHS = 8
 LEAST_DOCUMENTS = 3  # a word or stem of fewer sampled documents has no embedding
-LEAST_TOXIC = 10  # a language with fewer toxic sample documents takes the common threshold
+LEAST_TOXIC = 10  # a language with fewer toxic documents takes the common threshold
+STEPS = 64  # to which one unit of a raw score is rounded when scores are counted
 
 
 class Features:
@@ -140,19 +142,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-shifted))
 
 
-def best_threshold(raw: np.ndarray, toxic: np.ndarray) -> float:
-    """Middle of the gap between neighbouring raw scores at which F1 is highest."""
-    order = np.argsort(-raw, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(raw) + 1) + toxic.sum())
+def best_threshold(raw: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
+    """Middle of the gap between neighbouring raw scores at which F1 is highest. Each row
+    counts ``weight`` times."""
+    values, place = np.unique(-raw, return_inverse=True)
+    hits = np.cumsum(np.bincount(place, weight * toxic))
+    f1 = 2 * hits / (np.cumsum(np.bincount(place, weight)) + hits[-1])
     at = int(f1.argmax())
-    after = raw[order[at + 1]] if at + 1 < len(raw) else raw[order[at]] - 1
-    return float((raw[order[at]] + after) / 2)
+    after = values[at + 1] if at + 1 < len(values) else values[at] + 1
+    return float(-(values[at] + after) / 2)
 
 
 def fit(samples: list[tuple[str, int, str | None]], epochs: int = EPOCHS) -> ToxicityModel | None:
-    """Model from (text, label, language) rows; None unless both labels occur. A fifth of
-    the rows only sets the thresholds."""
+    """Model from (text, label, language) rows, its thresholds not set yet; None unless both
+    labels occur."""
     texts = [(t or "").encode("utf-8", "replace") for t, _, _ in samples]
     toxic = np.array([label for _, label, _ in samples], float)
     if len(set(toxic)) < 2:
@@ -168,8 +171,7 @@ def fit(samples: list[tuple[str, int, str | None]], epochs: int = EPOCHS) -> Tox
     hashes, counts = np.unique(np.concatenate(seen), return_counts=True)
     model = ToxicityModel(hashes[counts >= LEAST_DOCUMENTS], len(names))
     random = np.random.default_rng(11)
-    shuffled = random.permutation(len(texts))
-    training, calibration = shuffled[len(texts) // 5 :], shuffled[: len(texts) // 5]
+    training = random.permutation(len(texts))
     batches = [training[a : a + 32] for a in range(0, len(training), 32)]
     numbered = [Features([texts[i] for i in batch], model.vocabulary) for batch in batches]
     used = np.full_like(model.language, 0.5)
@@ -185,33 +187,80 @@ def fit(samples: list[tuple[str, int, str | None]], epochs: int = EPOCHS) -> Tox
         for i in random.permutation(len(batches)):
             model.learn(numbered[i], toxic[batches[i]], 0.1 / (1 + epoch / 4), memory)
     model.fold()
-    raw, language = model.logits([texts[i] for i in calibration])
-    label = toxic[calibration]
-    common = best_threshold(raw, label) if label.any() else 0.0
-    model.thresholds[:] = common
-    for k in range(len(names)):
-        own = language == k
-        if label[own].sum() >= LEAST_TOXIC:
-            model.thresholds[k] = best_threshold(raw[own], label[own])
     del model.embedding, model.language
     return model
 
 
+def label_of_documents(labels: DataFrame) -> DataFrame:
+    """``(doc_id, toxic)``; of several labels of one document, the highest holds."""
+    return labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+
+
+def may_train(text: str = "text") -> F.Column:
+    """A fifth of the documents is left for the thresholds, so that small tables have some."""
+    short = F.coalesce(F.octet_length(text) <= SAMPLE_BYTES, F.lit(False))
+    return short & (F.pmod(F.xxhash64(F.lit("threshold"), "doc_id"), F.lit(5)) > 0)
+
+
 def sample_labelled(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCUMENTS) -> list[tuple]:
-    """At most ``per_label`` documents of each label, picked by a hash of their ids. Of
-    several labels of one document, the highest holds."""
-    label = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    usable = docs.where(F.octet_length("text") <= SAMPLE_BYTES)
+    """(text, label, language, id) of at most ``per_label`` documents of each label, picked
+    by a hash of their ids."""
+    usable = docs.where(may_train())
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
     picked = (
-        usable.select("doc_id").distinct().join(label, "doc_id")
+        usable.select("doc_id").distinct().join(label_of_documents(labels), "doc_id")
         .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label)
     )
-    label_of = {r.doc_id: int(r.toxic) for r in picked.select("doc_id", "toxic").collect()}
+    label_of = {r.doc_id: r.toxic for r in picked.select("doc_id", "toxic").collect()}
     if not label_of:
         return []
     rows = usable.where(F.col("doc_id").isin(list(label_of))).select("doc_id", "text", "lang").collect()
-    return [(r.text, label_of[r.doc_id], r.lang) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+    return [(r.text, label_of[r.doc_id], r.lang, r.doc_id) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+
+
+def set_thresholds(model: ToxicityModel, docs: DataFrame, labels: DataFrame, trained: list) -> None:
+    """Sets each language's threshold by the scores of all labelled documents.
+
+    Documents that the model was ``trained`` on score too well, so others of the same label
+    and kind of length stand for them, with weights that keep the mix of the whole table."""
+
+    @F.arrow_udf("language int, place int")
+    def measure(texts: pa.Array) -> pa.Array:
+        parts = [model.logits(part) for part in chunks(text_bytes(texts))] or [(np.zeros(0), np.zeros(0, int))]
+        raw, language = (np.concatenate(x) for x in zip(*parts))
+        place = np.rint(np.clip(raw, -30, 30) * STEPS)
+        return pa.StructArray.from_arrays([pa.array(language, pa.int32()), pa.array(place, pa.int32())], ["language", "place"])
+
+    short = F.coalesce(F.octet_length("text") <= SAMPLE_BYTES, F.lit(False))
+    # Scores are joined with the labels, not texts, so no text is shuffled.
+    measured = docs.select("doc_id", short.alias("short"), measure("text").alias("measured"))
+    counts = (
+        measured.join(label_of_documents(labels), "doc_id")
+        .groupBy("toxic", "short", (F.col("short") & F.col("doc_id").isin(trained)).alias("seen"), "measured.language", "measured.place")
+        .count().collect()
+    )
+    toxic, short, seen, language, place, count = np.array([tuple(map(int, r)) for r in counts]).T
+    weight = count.astype(float)
+    for kind in {*zip(toxic, short)}:
+        own = (toxic == kind[0]) & (short == kind[1])
+        if (own & ~(seen > 0)).any():
+            weight[own & (seen > 0)] = 0
+            weight[own] *= count[own].sum() / weight[own].sum()
+    raw, used = place / STEPS, weight > 0
+    model.thresholds[:] = best_threshold(raw[used], toxic[used], weight[used])
+    for k in range(len(model.thresholds)):
+        own = used & (language == k)
+        if count[own & (toxic > 0)].sum() >= LEAST_TOXIC:
+            model.thresholds[k] = best_threshold(raw[own], toxic[own], weight[own])
+
+
+def fit_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Model fitted on a sample of the labelled documents, with thresholds from all."""
+    samples = sample_labelled(docs, labels)
+    model = fit([sample[:3] for sample in samples])
+    if model is not None:
+        set_thresholds(model, docs, labels, [sample[3] for sample in samples])
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -234,6 +283,6 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def document_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits on the labelled documents not held out and scores all documents."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit(sample_labelled(docs.where(~held_out()), read_table(spark, tables_dir, "labels")))
+    model = fit_documents(docs.where(~held_out()), read_table(spark, tables_dir, "labels"))
     scored = score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", "predicted")

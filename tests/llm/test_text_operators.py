@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import bpe, chat, components, embeddings, jaccard, languages, mixing, pages, quality, sharding, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -196,6 +197,17 @@ def test_languages_and_toxicity_on_held_out_rows(spark, tables_dir):
     assert sum(r.predicted == r.toxic for r in held) >= 0.9 * len(held)
 
 
+def test_long_clean_documents_count_for_the_toxicity_threshold(spark, scratch_dir):
+    # Made-up texts: a doubtful word that is toxic in short texts and clean in many long ones.
+    kinds = [("calm", 1, 0, 200), ("vile", 1, 1, 60), ("doubtful", 1, 1, 30), ("doubtful", 1, 0, 15), ("doubtful", 2500, 0, 300)]
+    rows = [(f"some {word} words " * times, toxic) for word, times, toxic, n in kinds for _ in range(n)]
+    table = spark.createDataFrame([(i, text, "en", toxic) for i, (text, toxic) in enumerate(rows)], "doc_id long, text string, lang string, toxic int")
+    table.select("doc_id", "toxic").write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, table.drop("toxic"), scratch_dir)
+    found = Counter(rows[r.doc_id][0].split()[1] for r in kept.select("doc_id").collect())
+    assert found == {"calm": 200, "doubtful": 345}
+
+
 def test_models_take_odd_texts(spark):
     model = languages.fit([("en", "the cat and the dog"), ("de", "der hund und die katze")], languages.read_pieces())
     found = languages.identify_languages(documents(spark, ODD_TEXTS, score="clash"), model).collect()
