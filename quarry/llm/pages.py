@@ -20,7 +20,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,25 +37,37 @@ _TOKENS = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_MARKS = re.compile(r"<(article|main)\b", re.IGNORECASE)
 # Elements inside a line of text; every other element ends a block.
 INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr del acronym".split())
 # Elements that never have a closing tag, or may lack it.
 UNPAIRED = set("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th thead tbody tfoot option optgroup rp rt colgroup body html head".split())
 LAYOUT = set("nav header footer aside form button select dialog menu".split())
 ARTICLE = {"article", "main"}
-# Parts of class names, ids and roles that say an element is layout.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Class names, ids and roles that say an element is layout, and words that may go with them.
 LAYOUT_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie "
     "cookies disqus footer form gdpr header login menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
+PLAIN_NAMES = set("area bar block bottom box button buttons container global icons links list main posts section site slot top unit wrapper".split())
+
+
+def _names_layout(name: str) -> bool:
+    """Whether a whole name does: "site-footer", but not "has-sidebar"."""
+    words = set(re.split(r"[^a-z]+", name)) - {""} - PLAIN_NAMES
+    return bool(words) and words <= LAYOUT_NAMES
+
 
 def _is_layout(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in LAYOUT and not (tag == "header" and in_article):
         return True
-    names = " ".join(chain.from_iterable(_NAMES.findall(attributes))) if attributes else ""
-    return not LAYOUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())) if names else False
+    if not attributes or tag == "main" or (in_article and tag in HEADINGS):
+        return False
+    names = " ".join(chain.from_iterable(_NAMES.findall(attributes))).lower().split()
+    return any(_names_layout(name) and not (in_article and name == "header") for name in names)
 
 
 def text_blocks(page: str) -> list[tuple[str, bool]]:
@@ -65,6 +77,9 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
     line: list[str] = []
     path: list[tuple[str, bool, bool]] = []  # open elements: name, in layout, in article
     hidden = inside = False
+    # A page's main element, or its only article, shows even inside an element of layout.
+    opened = Counter(tag.lower() for tag in _MARKS.findall(page))
+    marked = "main" if opened["main"] else "article" if opened["article"] == 1 else None
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -89,7 +104,7 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
             continue
         if not closing:
             path.append((tag, hidden, inside))
-            hidden = hidden or _is_layout(tag, attributes, inside)
+            hidden = (hidden and tag != marked) or _is_layout(tag, attributes, inside)
             inside = inside or tag in ARTICLE
         elif any(open_tag == tag for open_tag, _, _ in path):
             while True:

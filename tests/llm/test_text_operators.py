@@ -187,6 +187,15 @@ def test_page_text_leaves_layout_out(spark):
     assert pages.main_text(pages.text_blocks(table[1][2]), pages.text_blocks(table[2][2])) == "Plain text"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='page has-sidebar'><article><h2 id='search'>Head</h2><p>Body</article></div>",
+    "<main class='with-sidebar'><div class='entry-header'><h1>Head</h1></div><p>Body</main>",
+    "<form id='form'><div class='site-nav'>Menu</div><article><h1>Head</h1><p>Body<div class='share-buttons'>Post</div></article></form>",
+])
+def test_names_that_mention_layout_do_not_hide_the_article(page):
+    assert pages.main_text(pages.text_blocks(page), []) == "Head\n\nBody"
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, tables_dir):
     read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
     found = languages.document_languages_job(spark, tables_dir).join(read("documents").select("doc_id", "lang"), "doc_id")
