@@ -11,7 +11,8 @@ comments) go in any case.
 
 A text block ends where a block element begins or ends. Its white space is turned into
 single spaces and its character references are decoded. A page without text, or with null
-html, gives an empty text. A page at the edge of a task's share of URLs is compared with its
+html, gives an empty text. Neighbouring copies of one page count as one, so they are compared
+with other content and get the same text. A page at the edge of a task's share of URLs is compared with its
 neighbour inside that share; the only page of its host is judged by markup alone.
 """
 
@@ -170,18 +171,39 @@ def extract_texts(pages: DataFrame) -> DataFrame:
                     for row in zip(*(column.to_pylist() for column in batch.slice(start, 200).columns)):
                         yield *row[:2], text_blocks(row[2] or ""), *row[3:]
 
+        def distinct() -> Iterator[tuple]:
+            """Blocks, host, first and last path, and the (id, url) of each copy."""
+            copies, blocks, host, first, last = [], None, None, None, None
+            for page_id, url, own, own_host, path in parsed():
+                if copies and (own, own_host) != (blocks, host):
+                    yield blocks, host, first, last, copies
+                    copies = []
+                if not copies:
+                    blocks, host, first = own, own_host, path
+                last = path
+                copies.append((page_id, url))
+            if copies:
+                yield blocks, host, first, last, copies
+
         done, before, page = [], None, None
-        for after in chain(parsed(), [None]):
+        for after in chain(distinct(), [None]):
             if page:
-                near = [p for p in (before, after) if p and p[3] == page[3]]
-                neighbour = max(near, key=lambda p: _same_start(p[4], page[4]), default=None)
-                done.append((page[0], page[1], main_text(page[2], neighbour[2] if neighbour else [])))
+                blocks, host, first, last, copies = page
+                near = [(_same_start(before[3], first), before[0])] if before and before[1] == host else []
+                near += [(_same_start(last, after[2]), after[0])] if after and after[1] == host else []
+                text = main_text(blocks, max(near, key=lambda n: n[0], default=(0, []))[1])
+                for page_id, url in copies:
+                    done.append((page_id, url, text))
+                    if len(done) == 1000:
+                        yield batch_of(done)
+                        done = []
             before, page = page, after
-            if done and (len(done) == 1000 or after is None):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*done), (id_arrow, pa.string(), pa.string()))], names=["page_id", "url", "text"]
-                )
-                done = []
+        if done:
+            yield batch_of(done)
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        types = (id_arrow, pa.string(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["page_id", "url", "text"])
 
     id_arrow = pa.int64() if id_type == "bigint" else pa.string()
     in_order = keyed.repartitionByRange("host", "path", "url", "page_id").sortWithinPartitions("host", "path", "url", "page_id")

@@ -187,6 +187,14 @@ def test_page_text_leaves_layout_out(spark):
     assert pages.main_text(pages.text_blocks(table[1][2]), pages.text_blocks(table[2][2])) == "Plain text"
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    page = "<div>Home</div><div>{}</div><div>About us</div>"
+    table = [(1, "http://h/a/1", page.format("One")), (2, "http://h/a/1", page.format("One")),
+             (3, "http://h/a/1?utm_source=feed", page.format("One")), (4, "http://h/a/2", page.format("Two"))]
+    frame = spark.createDataFrame(table, "page_id long, url string, html string").coalesce(1)
+    assert {r.page_id: r.text for r in pages.extract_texts(frame).collect()} == {1: "One", 2: "One", 3: "One", 4: "Two"}
+
+
 @pytest.mark.parametrize("page", [
     "<div class='page has-sidebar'><article><h2 id='search'>Head</h2><p>Body</article></div>",
     "<main class='with-sidebar'><div class='entry-header'><h1>Head</h1></div><p>Body</main>",
