@@ -26,6 +26,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,24 +61,35 @@ def cut(text: str, chunk: int, overlap: int) -> list[str]:
     return [text[a : a + chunk + overlap] for a in range(0, max(1, len(text) - overlap), chunk)]
 
 
+@functools.lru_cache(maxsize=2)
+def look_ahead(own: Tokenizer) -> int:
+    """How many characters behind a border can still move it."""
+    return LOOK_AHEAD + max((len(t.content) for t in own.get_added_tokens_decoder().values()), default=0)
+
+
 def landmarks(own: Tokenizer, text: str, chunk: int, overlap: int) -> dict:
     """Number of tokens in a chunk, and the tokens in its first and last ``overlap``
     characters. A token's ``mark`` holds its place in the overlap, its id and whether a
     piece begins with it. ``count`` is the number of tokens before it in the head, and of
     those from it on in the tail."""
     encoding = own.encode(text, add_special_tokens=False)
-    ids, words, offsets = encoding.ids, encoding.word_ids, encoding.offsets
-    special = max((len(t.content) for t in own.get_added_tokens_decoder().values()), default=0)
-    head, tail, last = [], [], chunk + overlap - special - LOOK_AHEAD
-    for i, (start, end) in enumerate(offsets):
-        if i and offsets[i - 1][1] > start:
-            continue  # the border lies inside a character
-        begins = i == 0 or words[i] != words[i - 1]
-        if start < overlap:
-            head.append({"mark": start << 33 | ids[i] << 1 | begins, "count": i})
-        if start >= chunk and end <= last:
-            tail.append({"mark": (start - chunk) << 33 | ids[i] << 1 | begins, "count": len(ids) - i})
-    return {"tokens": len(ids), "head": head, "tail": tail}
+    ids, place, word = encoding.ids, encoding.token_to_chars, encoding.token_to_word
+    n, last = len(ids), chunk + overlap - look_ahead(own)
+
+    def mark(i: int, origin: int) -> int | None:
+        start = place(i)[0]
+        if i and place(i - 1)[1] > start:
+            return None  # the token begins inside a character
+        begins = i == 0 or word(i) != word(i - 1)
+        return start - origin << 33 | ids[i] << 1 | begins
+
+    head = takewhile(lambda i: place(i)[0] < overlap, range(n))
+    tail = takewhile(lambda i: place(i)[0] >= chunk, range(n - 1, -1, -1))
+    return {
+        "tokens": n,
+        "head": [{"mark": m, "count": i} for i in head if (m := mark(i, 0)) is not None],
+        "tail": [{"mark": m, "count": n - i} for i in tail if place(i)[1] <= last and (m := mark(i, chunk)) is not None],
+    }
 
 
 def count_in_chunks(texts: DataFrame, definition: bytes, chunk: int, overlap: int) -> DataFrame:
@@ -147,7 +159,6 @@ def count_tokens(docs: DataFrame, definition: bytes, chunk: int = CHUNK, overlap
 
 def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds ``TOKEN_LIMIT`` tokens."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    counted = count_tokens(docs, read_vocabulary())
-    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", size.alias("n_bytes"), "text")
+    return count_tokens(docs, read_vocabulary()).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
