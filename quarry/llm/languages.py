@@ -16,13 +16,16 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.textual import mix
+from quarry.llm.training import fit_in_one_task, sample_of_each
 from quarry.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -30,36 +33,80 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 400
 SAMPLE_BYTES = 20_000
 ROUNDS = 4
-# A piece fits in 64 bits; longer pieces of the vocabulary are made of shorter ones.
-PIECE_BYTES = 8
-# A longer word is scored in runs of this many characters, so that products stay in range.
-WORD_CHARACTERS = 16
+# Probabilities are brought back into range after so many bytes of a long word.
+RESCALE = 16
+# Longer words of the sample are fitted on in parts of this many bytes. They are scored whole.
+FITTED_BYTES = 24
 REMEMBERED_WORDS = 200_000
 
 _LETTER = regex.compile(r"\p{L}")
+_BASE = np.uint64(0xD6E8FEB86659FD93)
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def read_pieces(path: str | None = None) -> np.ndarray:
-    """Sorted keys (see ``_keys``) of the vocabulary's pieces and of all single bytes.
-    Without a path, ``VOCABULARY`` in the folder that TOKENIZER_DIR names."""
+def read_pieces(path: str | None = None) -> list[bytes]:
+    """The vocabulary's pieces and all single bytes. Without a path, ``VOCABULARY`` in the
+    folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         pieces = {base64.b64decode(line.split()[0]) for line in file if line.strip()}
-    pieces |= {bytes([b]) for b in range(256)}
-    return np.array(sorted(int.from_bytes(p, "big") for p in pieces if len(p) <= PIECE_BYTES and p[0]), np.uint64)
+    return sorted(pieces | {bytes([b]) for b in range(256)})
 
 
-def split_words(text: str) -> list[str]:
-    """Lower-case words of a text, long ones in runs."""
-    words = text.lower().split()
-    if max(map(len, words), default=0) > WORD_CHARACTERS:
-        words = [w[i : i + WORD_CHARACTERS] for w in words for i in range(0, len(w), WORD_CHARACTERS)]
-    return words
+def with_space(word: str) -> bytes:
+    return b" " + word.encode("utf-8", "replace")
+
+
+class Stretches:
+    """64-bit hashes of all stretches of some equally long byte strings, given as columns."""
+
+    def __init__(self, data: list[bytes]):
+        letters = np.frombuffer(b"".join(data), np.uint8).reshape(len(data), -1).T.astype(np.uint64) + np.uint64(1)
+        powers = lambda base: np.cumprod(np.full((len(letters), 1), base, np.uint64), 0, np.uint64)
+        self.sums = np.zeros((len(letters) + 1, len(data)), np.uint64)
+        np.cumsum(letters * powers(_BASE), 0, out=self.sums[1:])
+        self.back = powers(_BASE_INVERSE)
+
+    def hashes(self, size: int) -> np.ndarray:
+        """Of the stretches of ``size`` bytes, in rows by where they begin."""
+        return mix((self.sums[size:] - self.sums[:-size]) * self.back[: len(self.sums) - size] + np.uint64(size))
+
+
+class PieceTable:
+    """Finds the pieces of a vocabulary inside words. A piece's number is its hash's place in
+    order."""
+
+    def __init__(self, pieces: list[bytes]):
+        by_size = {}
+        for piece in pieces:
+            by_size.setdefault(len(piece), []).append(piece)
+        self.sizes, self.longest = sorted(by_size), max(by_size)
+        self.hashes = np.sort(np.concatenate([Stretches(own).hashes(size)[0] for size, own in by_size.items()]))
+
+    def within(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, int, list]]:
+        """Words grouped by length: their positions, the length, and every piece in them as
+        (end, size, columns, piece numbers), by end."""
+        lengths = np.array([len(w) for w in words])
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            own, stretches = Stretches([words[i] for i in at]), []
+            for size in self.sizes:
+                if size > length:
+                    break
+                hashes = own.hashes(size)
+                place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+                begin, column = np.nonzero(self.hashes[place] == hashes)
+                piece = place[begin, column]
+                edges = np.searchsorted(begin, np.arange(length - size + 2))
+                for b in np.flatnonzero(np.diff(edges)).tolist():
+                    part = slice(edges[b], edges[b + 1])
+                    stretches.append((b + size, size, column[part], piece[part]))
+            yield at, int(length), sorted(stretches, key=lambda s: s[:2])
 
 
 class PieceModel:
     """Piece probabilities per language: ``probability[piece, language]``."""
 
-    def __init__(self, languages: list[str], pieces: np.ndarray, probability: np.ndarray):
+    def __init__(self, languages: list[str], pieces: PieceTable, probability: np.ndarray):
         self.languages, self.pieces, self.probability = languages, pieces, probability
         self.forget()
 
@@ -73,61 +120,52 @@ class PieceModel:
         self.known: dict[str, int] = {}
         self.table = np.zeros((0, len(self.languages)))
 
-    def _same_length(self, words: list[str]):
-        """Words with a space before each, grouped by length: positions, and the piece
-        number of each stretch that ends at byte i and has k bytes (-1: no piece)."""
-        data = [b" " + w.encode("utf-8", "replace") for w in words]
-        lengths = np.array([len(d) for d in data])
-        for length in np.unique(lengths):
-            at = np.flatnonzero(lengths == length)
-            letters = np.frombuffer(b"".join(data[i] for i in at), np.uint8).reshape(len(at), length).T
-            stretches = {}
-            for end in range(1, length + 1):
-                key = np.zeros(len(at), np.uint64)
-                for k in range(1, min(PIECE_BYTES, end) + 1):
-                    key |= letters[end - k].astype(np.uint64) << np.uint64(8 * (k - 1))
-                    found = np.minimum(np.searchsorted(self.pieces, key), len(self.pieces) - 1)
-                    hit = np.flatnonzero(self.pieces[found] == key)
-                    if len(hit):
-                        stretches[end, k] = hit, found[hit]
-            yield at, int(length), stretches
-
-    def _forward(self, n: int, length: int, stretches: dict) -> np.ndarray:
-        sums = np.zeros((length + 1, n, len(self.languages)))
-        sums[0] = 1
-        for (end, k), (hit, piece) in stretches.items():
-            sums[end, hit] += sums[end - k, hit] * self.probability[piece]
-        return sums
-
-    def log_probability(self, words: list[str]) -> np.ndarray:
+    def _forward(self, n: int, length: int, stretches: list) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of the first bytes of each word, summed over all segmentations, and the
+        logarithm of what the last of them were divided by."""
+        sums, scale = np.zeros((length + 1, n, len(self.languages))), np.zeros((n, len(self.languages)))
+        sums[0], due = 1, RESCALE if length > FITTED_BYTES else length
+        for end, size, column, piece in stretches:
+            while end > due:
+                recent = sums[max(0, due + 1 - self.pieces.longest) : due + 1]
+                largest = recent.max(0)
+                recent /= largest
+                scale += np.log(largest)
+                due += RESCALE
+            sums[end, column] += sums[end - size, column] * self.probability[piece]
+        return sums, scale
+
+    def log_probability(self, words: list[bytes]) -> np.ndarray:
         """Natural logarithm of each word's probability in each language."""
         out = np.zeros((len(words), len(self.languages)))
-        for at, length, stretches in self._same_length(words):
-            out[at] = np.log(self._forward(len(at), length, stretches)[length] + 1e-300)
+        for at, length, stretches in self.pieces.within(words):
+            sums, scale = self._forward(len(at), length, stretches)
+            out[at] = np.log(sums[length] + 1e-300) + scale
         return out
 
-    def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, over all segmentations of ``words``."""
+    def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used, over all segmentations of ``words``, none of which is
+        longer than ``FITTED_BYTES``."""
         used = np.zeros_like(self.probability)
-        for at, length, stretches in self._same_length(words):
-            forward = self._forward(len(at), length, stretches)
+        for at, length, stretches in self.pieces.within(words):
+            forward, _ = self._forward(len(at), length, stretches)
             backward = np.zeros_like(forward)
             backward[length] = counts[at] / (forward[length] + 1e-300)
-            for (end, k), (hit, piece) in sorted(stretches.items(), reverse=True):
-                share = backward[end, hit] * self.probability[piece]
-                np.add.at(used, piece, share * forward[end - k, hit])
-                backward[end - k, hit] += share
+            for end, size, column, piece in reversed(stretches):
+                share = backward[end, column] * self.probability[piece]
+                np.add.at(used, piece, share * forward[end - size, column])
+                backward[end - size, column] += share
         return used
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Log probability of each whole text in each language."""
-        split = [split_words(t) for t in texts]
+        split = [t.lower().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
         new = list({w for words in split for w in words} - self.known.keys())
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.table = np.concatenate([self.table, self.log_probability(new)])
+            self.table = np.concatenate([self.table, self.log_probability(list(map(with_space, new)))])
         number = self.known.__getitem__
         return np.array([self.table[list(map(number, words))].sum(0) for words in split]).reshape(len(texts), len(self.languages))
 
@@ -145,33 +183,33 @@ class PieceModel:
         return predicted, posterior
 
 
-def fit(samples: list[tuple[str, str]], pieces: np.ndarray, rounds: int = ROUNDS) -> PieceModel:
+def fit(samples: list[tuple[str, str]], pieces: list[bytes], rounds: int = ROUNDS) -> PieceModel:
     """Piece probabilities from (language, text) rows by expectation maximisation. Every
     language shares a little of the overall distribution, so that no text is impossible."""
     languages = sorted({lang for lang, _ in samples})
     counted = {lang: Counter() for lang in languages}
     for lang, text in samples:
-        counted[lang].update(split_words(text))
+        for word in map(with_space, text.lower().split()):
+            counted[lang].update(word[a : a + FITTED_BYTES] for a in range(0, len(word), FITTED_BYTES))
     words = sorted(set().union(*counted.values()))
     counts = np.array([[counted[lang][w] for lang in languages] for w in words], float).reshape(len(words), len(languages))
-    start = np.full((len(pieces), len(languages)), 1e-4)
-    model = PieceModel(languages, pieces, start)
+    table = PieceTable(pieces)
+    model = PieceModel(languages, table, np.full((len(table.hashes), len(languages)), 1e-4))
     for _ in range(rounds if words else 0):
         used = model.expected_counts(words, counts)
         shared = used.sum(1, keepdims=True) + 0.01
         mixed = used / np.maximum(used.sum(0), 1) + 0.01 * shared / shared.sum()
-        model = PieceModel(languages, pieces, mixed / mixed.sum(0))
+        model = PieceModel(languages, table, mixed / mixed.sum(0))
     return model
 
 
-def sample_labelled(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> list[tuple[str, str]]:
-    """At most ``per_language`` documents of each language, picked by a hash of their ids."""
+def fit_documents(docs: DataFrame, pieces: list[bytes], per_language: int = SAMPLE_DOCUMENTS) -> PieceModel:
+    """Model fitted on at most ``per_language`` documents of each language in ``docs``."""
     usable = docs.where("lang IS NOT NULL AND text IS NOT NULL").where(F.octet_length("text") <= SAMPLE_BYTES)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = usable.select("lang", "doc_id", F.row_number().over(order).alias("nth")).where(F.col("nth") <= per_language)
-    ids = [r.doc_id for r in picked.select("doc_id").distinct().collect()]
-    rows = usable.where(F.col("doc_id").isin(ids)).select("lang", "text").collect() if ids else []
-    return [(r.lang, r.text) for r in rows]
+    picked = sample_of_each(usable.select("doc_id", "lang"), "lang", per_language)
+    # A few hundred ids for each language.
+    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "text")
+    return fit_in_one_task(sample, lambda rows: fit(sorted(rows), pieces))
 
 
 def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -200,6 +238,6 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def document_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits on the documents not held out and predicts the language of all."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit(sample_labelled(docs.where(~held_out())), read_pieces())
+    model = fit_documents(docs.where(~held_out()), read_pieces())
     labelled = docs.select("doc_id", held_out().alias("held_out"), "text")
     return identify_languages(labelled, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.textual import Words, chunks, text_bytes
+from quarry.llm.training import fit_in_one_task, sample_of_each
 from quarry.sources.tables import read_table
 
 CUTOFF = 0.3
@@ -48,13 +49,17 @@ class Features:
         self.start = words.first[:-1] + gap * np.arange(len(texts))
         self.text = np.repeat(np.arange(len(texts)), counts)
         self.rows = np.arange(len(hashes)) + gap * (self.text + 1)
-        self.hashes, self.length = hashes, len(hashes) + gap * len(texts)
+        self.hashes = hashes
         if vocabulary is not None:
-            self.number = np.zeros((self.length, hashes.shape[1]), np.int32)
+            self.number = np.zeros((len(hashes) + gap * len(texts), hashes.shape[1]), np.int32)
             if len(vocabulary):
                 at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
                 self.number[self.rows] = np.where(vocabulary[at] == hashes, at + 1, 0)
 
+    def forget_words(self) -> None:
+        """Keeps what training reads, a quarter of the memory."""
+        del self.text, self.rows, self.hashes
+
 
 class ToxicityModel:
     def __init__(self, vocabulary: np.ndarray, n_languages: int, seed: int = 7):
@@ -179,6 +184,7 @@ def fit(samples: list[tuple[str, int, str | None]], epochs: int = EPOCHS) -> Tox
         known = lang[batch][features.text] >= 0
         for j in range(features.number.shape[1]):
             np.add.at(used, (features.number[features.rows[known], j], lang[batch][features.text[known]]), 1)
+        features.forget_words()
     if names:
         model.language = np.log(used / used.sum(0))
         model.language[0] = 0
@@ -202,20 +208,12 @@ def may_train(text: str = "text") -> F.Column:
     return short & (F.pmod(F.xxhash64(F.lit("threshold"), "doc_id"), F.lit(5)) > 0)
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCUMENTS) -> list[tuple]:
-    """(text, label, language, id) of at most ``per_label`` documents of each label, picked
-    by a hash of their ids."""
+def sample_labelled(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``(doc_id, text, toxic, lang)`` of at most ``per_label`` documents of each label."""
     usable = docs.where(may_train())
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    picked = (
-        usable.select("doc_id").distinct().join(label_of_documents(labels), "doc_id")
-        .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label)
-    )
-    label_of = {r.doc_id: r.toxic for r in picked.select("doc_id", "toxic").collect()}
-    if not label_of:
-        return []
-    rows = usable.where(F.col("doc_id").isin(list(label_of))).select("doc_id", "text", "lang").collect()
-    return [(r.text, label_of[r.doc_id], r.lang, r.doc_id) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+    picked = sample_of_each(usable.select("doc_id").join(label_of_documents(labels), "doc_id"), "toxic", per_label)
+    rows = usable.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id")  # a few thousand ids
+    return rows.select("doc_id", "text", "toxic", "lang").dropDuplicates(["doc_id"])
 
 
 def set_thresholds(model: ToxicityModel, docs: DataFrame, labels: DataFrame, trained: list) -> None:
@@ -256,10 +254,14 @@ def set_thresholds(model: ToxicityModel, docs: DataFrame, labels: DataFrame, tra
 
 def fit_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Model fitted on a sample of the labelled documents, with thresholds from all."""
-    samples = sample_labelled(docs, labels)
-    model = fit([sample[:3] for sample in samples])
+
+    def fit_rows(rows: list[tuple]) -> tuple[ToxicityModel | None, list]:
+        rows.sort(key=lambda row: row[0])
+        return fit([row[1:] for row in rows]), [row[0] for row in rows]
+
+    model, trained = fit_in_one_task(sample_labelled(docs, labels), fit_rows)
     if model is not None:
-        set_thresholds(model, docs, labels, [sample[3] for sample in samples])
+        set_thresholds(model, docs, labels, trained)
     return model
 
 
