@@ -22,7 +22,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter, and those of no clear language."""
-    model = languages.fit(languages.sample_labelled(docs), languages.read_pieces())
+    model = languages.fit_documents(docs, languages.read_pieces())
     kept = languages.identify_languages(docs, model)
     kept = kept.where((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.select(*docs.columns)
