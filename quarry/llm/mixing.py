@@ -2,14 +2,15 @@
 
 Every source gets a target number of words. A document's expected copies are its share of
 that target: alike for all words of the source, or in proportion to a weight of its own.
+What a document cannot take beyond the most copies allowed goes to the others by weight.
 It gets the whole part for certain. For the remaining part, documents are ranked by random
 odds over the odds of that part and taken in this order until the target is reached: a
 sample without replacement, of fixed size in words, in which likelier documents come first.
 
 The random numbers are hashes of ids and texts, so reruns agree. A source's total differs
-from its target by at most half the document at the border, unless weights push many
-documents to the most copies allowed. A null text has no words. Null is a source of its
-own. Rows with equal id and text are taken together.
+from its target by at most half the document at the border. A null text has no words, and a
+null or negative weight counts as 0. Null is a source of its own. Rows with equal id and
+text are taken together.
 """
 
 from __future__ import annotations
@@ -64,10 +65,29 @@ def _same_source(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(renamed, left["source"].eqNullSafe(renamed["_source"])).drop("_source")
 
 
+def _with_levels(docs: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """``targets`` with ``_level``: the copies that one unit of weight asks for, so that the
+    expected copies of a source add up to its target. Each round takes documents out that
+    have reached ``most`` and shares the rest of the target anew."""
+    level = F.when(F.col("_open") > 0, (F.col("target") - most * F.col("_full")) / F.col("_open")).otherwise(F.col("_level"))
+    start = targets.withColumns({"_full": F.lit(0.0), "_open": F.col("_weighed"), "_level": F.lit(0.0)})
+    levels = materialised(start.withColumn("_level", level).select("source", "source_size", "target", "_full", "_level"))
+    while True:
+        full = F.col("_level") * F.col("_weight") >= most
+        shares = _same_source(docs, levels.select("source", "_level")).groupBy("source").agg(
+            F.sum(F.when(full, F.col("size")).otherwise(0)).cast("double").alias("_now"),
+            F.sum(F.when(~full, F.col("size") * F.col("_weight"))).alias("_open"),
+        )
+        changed = materialised(_same_source(levels, shares).withColumn("_more", F.col("_now") > F.col("_full")).withColumn("_full", F.col("_now")))
+        levels = changed.withColumn("_level", F.when(F.col("_more"), level).otherwise(F.col("_level"))).drop("_now", "_open", "_more")
+        if changed.where("_more").isEmpty():
+            return levels.drop("_full")
+
+
 def _with_rank(docs: DataFrame, most: float) -> DataFrame:
     """Certain copies and, for the remaining part, the place in the drawing order as a
     number between 0 and 1."""
-    expected = F.when(F.col("_weighed") > 0, F.least(F.lit(most), F.col("target") * F.col("_weight") / F.col("_weighed")))
+    expected = F.least(F.lit(most), F.col("_level") * F.col("_weight"))
     part, odds = F.col("_expected") - F.col("_certain"), F.col("_chance") / (1 - F.col("_chance"))
     return (
         docs.withColumn("_expected", F.coalesce(expected, F.lit(0.0)))
@@ -82,16 +102,18 @@ def mix_documents(docs: DataFrame, weight: Column | None = None, share: float =
     ``target`` and ``copies``, the times that the mix takes the document; columns of these
     names are replaced. ``weight`` favours documents within their source."""
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
-    sized = docs.drop("source_size", "target", "copies").withColumns({
-        "size": word_count(),
-        "_chance": (chance.cast("double") + 0.5) / float(1 << 52),
-        "_weight": F.lit(1.0) if weight is None else weight.cast("double"),
-    })
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    # Packed, so that no column of the input meets one that is made here.
+    sized = docs.select(
+        F.struct(*kept).alias("_row"), "source", word_count().alias("size"),
+        ((chance.cast("double") + 0.5) / float(1 << 52)).alias("_chance"),
+        (F.lit(1.0) if weight is None else F.coalesce(F.greatest(weight.cast("double"), F.lit(0.0)), F.lit(0.0))).alias("_weight"),
+    )
     light = materialised(sized.select("source", "size", "_chance", "_weight"))
     sizes = light.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("_weight")).alias("_weighed")
     )
-    targets = materialised(source_targets(sizes, share, most))
+    targets = _with_levels(light, materialised(source_targets(sizes, share, most)), most)
     steps = -(-light.count() // STEP_ROWS)
     ranked = _with_rank(_same_source(light, targets), most).withColumn("_step", F.floor(F.col("_rank") * steps))
     by_step = Window.partitionBy("source").orderBy(F.col("_step").asc_nulls_first())
@@ -113,7 +135,7 @@ def mix_documents(docs: DataFrame, weight: Column | None = None, share: float =
     reached = F.coalesce(F.col("_last"), F.when(F.col("target") > 0, 1.0).otherwise(-1.0))
     taken = F.col("_certain") + F.coalesce((F.col("_rank") <= reached).cast("long"), F.lit(0))
     mixed = _with_rank(_same_source(sized, materialised(full)), most).withColumn("copies", taken)
-    return mixed.select(*sized.drop("_chance", "_weight").columns, "source_size", "target", "copies")
+    return mixed.select("_row.*", "size", "source_size", "target", "copies")
 
 
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

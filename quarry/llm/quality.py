@@ -131,7 +131,7 @@ def proven_cutoffs(labelled: DataFrame, most_rejected: float = MOST_REJECTED, er
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """``docs(doc_id, text, ...)`` without their texts, with the measures of ``measure``,
-    ``base_failed`` and ``kept``."""
+    ``base_failed``, ``kept`` and the ``cutoff`` that held; columns of these names are replaced."""
     n_words = F.col("n_words")
     excess = F.greatest(
         F.col("n_symbols") / F.greatest("word_chars", F.lit(1)) / SYMBOL_LIMIT,
@@ -139,7 +139,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
         F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)) / LINE_LIMIT,
     )
     measured = materialised(
-        measure(docs).drop("text")
+        measure(docs.drop("cutoff")).drop("text")
         .withColumn("base_failed", (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words))
         .withColumn("_excess", excess)
     )
@@ -147,9 +147,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     steps = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: F.col("_excess") > c))
     tested = measured.where("NOT base_failed").select("doc_id", F.col(stratum).alias("stratum"), steps.alias("excess"))
     cutoffs = materialised(proven_cutoffs(tested.join(label, "doc_id")))
-    judged = measured.join(cutoffs, measured[stratum].eqNullSafe(cutoffs["stratum"]), "left")
+    named = cutoffs.withColumnRenamed("stratum", "_stratum")
+    judged = measured.join(named, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     kept = ~F.col("base_failed") & (F.col("cutoff").isNull() | (F.col("_excess") <= F.col("cutoff")))
-    return judged.withColumn("kept", kept).drop("stratum", "_excess")
+    return judged.withColumn("kept", kept).drop("_stratum", "_excess")
 
 
 def document_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
