@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textual import mix
+from quarry.llm.textual import give_back_memory, mix
 from quarry.llm.training import fit_in_one_task, sample_of_each
 from quarry.sources.tables import read_table
 
@@ -222,6 +222,7 @@ def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
             names, scores = model.identify(texts.slice(start, 256).to_pylist())
             predicted += names
             posterior += scores
+        give_back_memory()
         return pa.StructArray.from_arrays(
             [pa.array(predicted, pa.string()), pa.array(posterior, pa.float64())], names=["lang_pred", "score"]
         )

@@ -5,15 +5,17 @@ path is layout. Pages are sorted by host and path; each page's lines are aligned
 of the neighbour whose path has the longer beginning in common (longest common subsequence),
 and shared lines are deleted. Neighbouring articles may repeat each other too, in whole or
 in passages, so lines inside an element that marks the article are not up for deletion; if a
-page marks its article, only that is main text. Elements that are layout by their name or
+page marks its article, only that is main text. On other pages a shared line stays where the
+element around it also holds lines that the neighbour lacks. Elements that are layout by their name or
 class (menus, headers outside of the article, footers, side bars, notices, adverts, forms,
 comments) go in any case.
 
 A text block ends where a block element begins or ends. Its white space is turned into
 single spaces and its character references are decoded. A page without text, or with null
 html, gives an empty text. Neighbouring copies of one page count as one, so they are compared
-with other content and get the same text. A page at the edge of a task's share of URLs is compared with its
-neighbour inside that share; the only page of its host is judged by markup alone.
+with other content and get the same text. A page at the edge of a task's share of URLs is
+compared with its neighbour inside that share, so such a page can keep or lose shared lines by how many tasks
+there are; the only page of its host is judged by markup alone.
 """
 
 from __future__ import annotations
@@ -34,16 +36,24 @@ from quarry.sources.tables import read_table
 # Elements whose content is not text, comments and declarations; tags; text.
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|title|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-z][a-z0-9-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _MARKS = re.compile(r"<(article|main)\b", re.IGNORECASE)
 # Elements inside a line of text; every other element ends a block.
-INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr del acronym".split())
-# Elements that never have a closing tag, or may lack it.
-UNPAIRED = set("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th thead tbody tfoot option optgroup rp rt colgroup body html head".split())
-LAYOUT = set("nav header footer aside form button select dialog menu".split())
+INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr acronym".split())
+# Elements that have no closing tag, or whose tags say nothing about their text.
+UNPAIRED = set("area base br col embed hr img input link meta param source track wbr html head body colgroup".split())
+# Elements that may lack a closing tag, and the ones whose beginning ends them. A paragraph
+# is ended by every block.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "rt": {"rt", "rp"}, "rp": {"rt", "rp"},
+    "option": {"option", "optgroup"}, "optgroup": {"optgroup"}, "td": {"td", "th", "tr", "thead", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "thead", "tbody", "tfoot"}, "tr": {"tr", "thead", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "tfoot": {"tbody"},
+}
+LAYOUT = set("nav header footer aside button select dialog menu label legend".split())
 ARTICLE = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Class names, ids and roles that say an element is layout, and words that may go with them.
@@ -65,19 +75,22 @@ def _names_layout(name: str) -> bool:
 def _is_layout(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in LAYOUT and not (tag == "header" and in_article):
         return True
-    if not attributes or tag == "main" or (in_article and tag in HEADINGS):
+    if not attributes or tag in ("main", "form") or (in_article and tag in HEADINGS):
         return False
     names = " ".join(chain.from_iterable(_NAMES.findall(attributes))).lower().split()
     return any(_names_layout(name) and not (in_article and name == "header") for name in names)
 
 
-def text_blocks(page: str) -> list[tuple[str, bool]]:
+def text_blocks(page: str) -> list[tuple[str, bool, int]]:
     """The page's blocks of text in order, without layout elements, each with whether it
-    lies inside a marked article."""
-    blocks: list[tuple[str, bool]] = []
+    lies inside a marked article and with the number of the element that holds it (0: the
+    page itself; paragraphs, list items and the like belong to what is around them)."""
+    blocks: list[tuple[str, bool, int]] = []
+    forms: list[int] = []  # for each block the form around it
     line: list[str] = []
-    path: list[tuple[str, bool, bool]] = []  # open elements: name, in layout, in article
-    hidden = inside = False
+    # Open elements: name, and what held around them: layout, article, holder and form.
+    path: list[tuple[str, bool, bool, int, int]] = []
+    hidden, inside, holder, form, elements = False, False, 0, 0, 0
     # A page's main element, or its only article, shows even inside an element of layout.
     opened = Counter(tag.lower() for tag in _MARKS.findall(page))
     marked = "main" if opened["main"] else "article" if opened["article"] == 1 else None
@@ -86,7 +99,8 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
-            blocks.append((text, inside))
+            blocks.append((text, inside, holder))
+            forms.append(form)
 
     at = 0
     for token in _TOKENS.finditer(page):
@@ -104,18 +118,32 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
         if tag in UNPAIRED:
             continue
         if not closing:
-            path.append((tag, hidden, inside))
+            while tag not in INLINE:
+                last = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] not in INLINE), None)
+                if last is None or not (path[last][0] == "p" or tag in ENDED_BY.get(path[last][0], ())):
+                    break
+                _, hidden, inside, holder, form = path[last]
+                del path[last:]
+            path.append((tag, hidden, inside, holder, form))
+            elements += 1
             hidden = (hidden and tag != marked) or _is_layout(tag, attributes, inside)
             inside = inside or tag in ARTICLE
-        elif any(open_tag == tag for open_tag, _, _ in path):
+            form = 0 if tag == marked else form or elements if tag == "form" else form
+            if tag not in INLINE and tag not in HEADINGS and tag != "p" and tag not in ENDED_BY:
+                holder = elements
+        elif any(element[0] == tag for element in path):
             while True:
-                open_tag, hidden, inside = path.pop()
+                open_tag, hidden, inside, holder, form = path.pop()
                 if open_tag == tag:
                     break
     if not hidden:
         line.append(page[at:])
     end_block()
-    return blocks
+    # A form is layout unless most of the page's text is in it, as on pages that are one form.
+    size = Counter()
+    for (text, _, _), form in zip(blocks, forms):
+        size[form] += len(text)
+    return [block for block, form in zip(blocks, forms) if not form or 2 * size[form] > size.total()]
 
 
 def common_lines(own: list[str], other: list[str]) -> set[int]:
@@ -141,12 +169,14 @@ def common_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(blocks: list[tuple[str, bool]], neighbour: list[tuple[str, bool]]) -> str:
-    article = [text for text, inside in blocks if inside]
+def main_text(blocks: list[tuple[str, bool, int]], neighbour: list[tuple[str, bool, int]]) -> str:
+    """The marked article, or what the neighbour lacks. A shared line stays if the element
+    that holds it also holds lines of this page alone: an article may quote another one."""
+    article = [text for text, inside, _ in blocks if inside]
     if not article:
-        own = [text for text, _ in blocks]
-        shared = common_lines(own, [text for text, inside in neighbour if not inside])
-        article = [text for i, text in enumerate(own) if i not in shared]
+        shared = common_lines([text for text, _, _ in blocks], [text for text, inside, _ in neighbour if not inside])
+        own = {holder for i, (_, _, holder) in enumerate(blocks) if i not in shared} - {0}
+        article = [text for i, (text, _, holder) in enumerate(blocks) if i not in shared or holder in own]
     return "\n\n".join(article)
 
 

@@ -30,6 +30,13 @@ def _powers_of(base: np.uint64, n: int) -> np.ndarray:
     return known[:n]
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system. Spark keeps Python workers for later tasks, and
+    without this they would keep the most that any task needed."""
+    pa.system_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textual import Words, chunks, text_bytes
+from quarry.llm.textual import Words, chunks, give_back_memory, text_bytes
 from quarry.llm.training import fit_in_one_task, sample_of_each
 from quarry.sources.tables import read_table
 
@@ -167,24 +167,26 @@ def fit(samples: list[tuple[str, int, str | None]], epochs: int = EPOCHS) -> Tox
         return None
     names = sorted({lang for _, _, lang in samples if lang is not None})
     lang = np.array([names.index(x) if x is not None else -1 for _, _, x in samples])
-    seen = []
+    hashes, counts = np.zeros(0, np.uint64), np.zeros(0)
     for a in range(0, len(texts), 200):
         features = Features(texts[a : a + 200], None)
-        for j in range(features.hashes.shape[1]):
-            pairs = np.unique(np.stack([features.text.astype(np.uint64), features.hashes[:, j]]), axis=1)
-            seen.append(pairs[1])
-    hashes, counts = np.unique(np.concatenate(seen), return_counts=True)
+        # Each text counts once for a word or stem.
+        seen = [np.unique(np.stack([features.text.astype(np.uint64), column]), axis=1)[1] for column in features.hashes.T]
+        new, times = np.unique(np.concatenate(seen), return_counts=True)
+        hashes, place = np.unique(np.concatenate([hashes, new]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, times]))
     model = ToxicityModel(hashes[counts >= LEAST_DOCUMENTS], len(names))
     random = np.random.default_rng(11)
     training = random.permutation(len(texts))
     batches = [training[a : a + 32] for a in range(0, len(training), 32)]
-    numbered = [Features([texts[i] for i in batch], model.vocabulary) for batch in batches]
-    used = np.full_like(model.language, 0.5)
-    for batch, features in zip(batches, numbered):
+    numbered, used = [], np.full_like(model.language, 0.5)
+    for batch in batches:
+        features = Features([texts[i] for i in batch], model.vocabulary)
         known = lang[batch][features.text] >= 0
         for j in range(features.number.shape[1]):
             np.add.at(used, (features.number[features.rows[known], j], lang[batch][features.text[known]]), 1)
         features.forget_words()
+        numbered.append(features)
     if names:
         model.language = np.log(used / used.sum(0))
         model.language[0] = 0
@@ -227,6 +229,7 @@ def set_thresholds(model: ToxicityModel, docs: DataFrame, labels: DataFrame, tra
         parts = [model.logits(part) for part in chunks(text_bytes(texts))] or [(np.zeros(0), np.zeros(0, int))]
         raw, language = (np.concatenate(x) for x in zip(*parts))
         place = np.rint(np.clip(raw, -30, 30) * STEPS)
+        give_back_memory()
         return pa.StructArray.from_arrays([pa.array(language, pa.int32()), pa.array(place, pa.int32())], ["language", "place"])
 
     short = F.coalesce(F.octet_length("text") <= SAMPLE_BYTES, F.lit(False))
@@ -271,7 +274,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([score for part in chunks(text_bytes(texts)) for score in model.scores(part)], pa.float64())
+        scores = pa.array([score for part in chunks(text_bytes(texts)) for score in model.scores(part)], pa.float64())
+        give_back_memory()
+        return scores
 
     scored = docs.withColumn("score", F.lit(0.0) if model is None else score("text"))
     return scored.withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))

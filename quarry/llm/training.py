@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.textual import give_back_memory
+
 _STEPS = 1 << 30
 
 
@@ -32,7 +34,10 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[list[tuple]], Any]) -> Any
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows))], pa.binary())], ["model"])
+        model = pickle.dumps(fit(rows))
+        del rows
+        give_back_memory()
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
 
     found = sample.repartition(1).mapInArrow(run, "model binary").collect()
     return pickle.loads(found[0].model) if found else fit([])

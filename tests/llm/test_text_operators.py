@@ -204,6 +204,24 @@ def test_names_that_mention_layout_do_not_hide_the_article(page):
     assert pages.main_text(pages.text_blocks(page), []) == "Head\n\nBody"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div title=Bob's>Text isn't lost</div>", "Text isn't lost"),
+    ("<div title='a>b' class=\"c\">One</div><a href=x'>two</a>", "One\n\ntwo"),
+    ("<form id=form1><label>Name</label><p>The whole text of the page</p><button>Go</button></form>", "The whole text of the page"),
+    ("<p>The text of the page</p><form>Your mail: <input></form>", "The text of the page"),
+    ("<p class='ad'>Buy <b>now<p>One<ul><li class=advert>Buy<li>Two</ul>", "One\n\nTwo"),
+    ("<table><tr><td class='sidebar'>Menu<td><p>Text<tr class=ad><td>Buy</table>After", "Text\n\nAfter"),
+])
+def test_odd_markup_neither_hides_text_nor_keeps_layout(page, text):
+    assert pages.main_text(pages.text_blocks(page), []) == text
+
+
+def test_unmarked_articles_keep_passages_that_neighbours_repeat():
+    page = "<div>Home</div><div><h1>{}</h1><p>A passage of both</p></div><p>About us"
+    blocks = [pages.text_blocks(page.format(title)) for title in ("One", "Two")]
+    assert pages.main_text(*blocks) == "One\n\nA passage of both"
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, tables_dir):
     read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
     found = languages.document_languages_job(spark, tables_dir).join(read("documents").select("doc_id", "lang"), "doc_id")
