@@ -9,7 +9,7 @@ Folders under the load's root:
 
 * ``entries/load_day=…``: lines by arrival day, copies of a line being one. The lines of a
   version are those of its chart that arrived up to its load day.
-* ``versions/chart_date=…/load_day=…``: what each load added to a chart, and the sum so far.
+* ``versions/load_day=…``: what each load added to a chart, and the sum so far.
 * ``log/<day>``: written last. A day counts as loaded once it is there, so a load that stopped
   midway is done again and replaces what it had written.
 """
@@ -26,10 +26,8 @@ from quarry.session import job_root
 from quarry.sources.tables import read_table, write_table
 
 _TOP = "struct<streams: bigint, line: bigint, track_name: string>"
-# Columns of a version's file; its folders name the chart's date and the load day.
-_VERSION = f"""region string, version int, new_entries bigint, entries bigint, new_streams bigint,
-    total_streams bigint, new_top {_TOP}, top_track string"""
-_FOLDERS = "chart_date date, load_day date"
+_VERSION = f"""region string, chart_date date, version int, new_entries bigint, entries bigint, new_streams bigint,
+    total_streams bigint, new_top {_TOP}, top_track string, load_day date"""
 
 
 def receive_lines(charts: DataFrame, arrivals: DataFrame, root: str) -> None:
@@ -54,21 +52,25 @@ def _dates(spark: SparkSession, path: str) -> list[dt.date]:
     return sorted(dt.date.fromisoformat(name[-10:]) for name in names if name[-10:-8] in ("19", "20", "21"))
 
 
-def load_day(spark: SparkSession, root: str, day: dt.date, charts: list[dt.date], lines: T.StructType) -> None:
-    """Load the lines that arrived on ``day``, which are of the days ``charts``; ``lines`` is
-    their schema. Loading a day again gives the same versions."""
+def charts_by_day(entries: DataFrame) -> dict[dt.date, set[dt.date]]:
+    """For each arrival day the days of the charts that its lines belong to."""
+    days = entries.groupBy("load_day").agg(F.collect_set("chart_date").alias("charts"))
+    return {row.load_day: set(row.charts) for row in sorted(days.collect())}  # dates only, a few for each day
+
+
+def load_day(spark: SparkSession, root: str, day: dt.date, charts: dict[dt.date, set[dt.date]], lines: T.StructType) -> None:
+    """Load the lines that arrived on ``day``; ``charts`` comes from ``charts_by_day`` and
+    ``lines`` is the schema of the lines. Loading a day again gives the same versions."""
     arrived = spark.read.schema(lines).parquet(f"{root}/entries/load_day={day}")
-    written = set(_dates(spark, f"{root}/versions"))
-    paths = [f"{root}/versions/chart_date={date}" for date in charts if date in written]
-    earlier = spark.read.schema(f"{_VERSION}, {_FOLDERS}").option("basePath", f"{root}/versions").parquet(*paths) if paths else None
+    paths = [f"{root}/versions/load_day={other}" for other in charts if other < day and charts[other] & charts[day]]
     additions = arrived.select(
         "region", "chart_date", F.lit(0).alias("version"), F.lit(1).cast("long").alias("new_entries"),
         F.col("streams").alias("new_streams"), F.struct("streams", F.bitwise_not("_c0").alias("line"), "track_name").alias("new_top"),
         F.lit(True).alias("now"),
     )
-    if earlier is not None:
-        before = earlier.where(F.col("load_day") < F.lit(day)).withColumn("now", F.lit(False))
-        additions = additions.union(before.select(additions.columns))
+    if paths:
+        earlier = spark.read.schema(_VERSION).parquet(*paths).where(F.col("chart_date").isin(charts[day]))
+        additions = additions.union(earlier.withColumn("now", F.lit(False)).select(additions.columns))
     mine = lambda column: F.when(F.col("now"), F.col(column))
     versions = additions.groupBy("region", "chart_date").agg(
         (F.max("version") + 1).alias("version"),
@@ -76,26 +78,25 @@ def load_day(spark: SparkSession, root: str, day: dt.date, charts: list[dt.date]
         F.sum(mine("new_streams")).alias("new_streams"), F.sum("new_streams").alias("total_streams"),
         F.max(mine("new_top")).alias("new_top"), F.max("new_top").alias("top"),
     ).where("new_entries IS NOT NULL")
-    kept = versions.withColumn("top_track", F.col("top.track_name")).withColumn("load_day", F.lit(day)).drop("top")
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chart_date", "load_day").parquet(f"{root}/versions")
+    write_table(versions.withColumn("top_track", F.col("top.track_name")).drop("top"), f"{root}/versions/load_day={day}")
     files, name = _folder(spark, f"{root}/log/{day}")
     files.create(name, True).close()
 
 
 def load_waiting_days(spark: SparkSession, root: str) -> list[dt.date]:
     """Load every day that has lines and isn't in the log, in order, and return them."""
-    loaded, entries = _dates(spark, f"{root}/log"), spark.read.parquet(f"{root}/entries")
-    days = entries.where(~F.col("load_day").isin(loaded)).groupBy("load_day").agg(F.collect_set("chart_date").alias("charts"))
-    waiting = sorted(days.collect())  # dates only, a few for each day
-    for row in waiting:
-        load_day(spark, root, row.load_day, row.charts, entries.drop("load_day").schema)
-    return [row.load_day for row in waiting]
+    entries, loaded = spark.read.parquet(f"{root}/entries"), set(_dates(spark, f"{root}/log"))
+    charts = charts_by_day(entries)
+    waiting = [day for day in charts if day not in loaded]
+    for day in waiting:
+        load_day(spark, root, day, charts, entries.drop("load_day").schema)
+    return waiting
 
 
 def chart_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every chart, of the days loaded so far."""
     loaded = spark.createDataFrame([(day,) for day in _dates(spark, f"{root}/log")], "load_day date")
-    versions = spark.read.schema(f"{_VERSION}, {_FOLDERS}").parquet(f"{root}/versions")
+    versions = spark.read.schema(_VERSION).parquet(f"{root}/versions")
     return versions.join(F.broadcast(loaded), "load_day", "left_semi").select(  # one row a day
         "region", F.col("chart_date").cast("timestamp_ntz"), "load_day", "version", "new_entries", "entries", "total_streams", "top_track"
     )

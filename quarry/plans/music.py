@@ -28,7 +28,7 @@ from quarry.operators.ranking import peak_period, rank_within, semi_join_keys, t
 from quarry.operators.regression import line_aggregates, linear_fit, linear_predict, predict_line
 from quarry.session import output_root
 from quarry.sources import schemas
-from quarry.sources.tables import read_table, write_and_read
+from quarry.sources.tables import read_table, write_and_read, write_table
 
 DEFAULT_ARTIST = "Lumen Thale"
 EARNINGS_RATE = 0.04
@@ -210,20 +210,29 @@ def artist_release_trend(
     )
 
 
-def attribute_plays_model(tracks: DataFrame, cutoff_year: int = 2022) -> DataFrame:
-    """Play counts fitted on all audio attributes together, trained on releases up to
-    ``cutoff_year`` and predicted for every track. Tracks lacking the year, the plays or
-    an attribute are left out; without training rows predictions are NULL."""
-    plays = track_plays(tracks).withColumn("_label", F.col("streams").cast("double"))
-    rows = plays.select("row_id", "released_year", "streams", "_label", *AUDIO_ATTRIBUTES).dropna()
-    is_train = F.col("released_year") <= cutoff_year
-    train = rows.where(is_train)
+def attribute_model(tracks: DataFrame, root: str, cutoff_year: int = 2022) -> DataFrame:
+    """Play counts fitted on all audio attributes together, on releases up to ``cutoff_year``,
+    and predicted for every track. Tracks lacking the year, the plays or an attribute are left
+    out; without training rows predictions are NULL.
+
+    Writes the intercept and weights to ``root/weights``, and to ``root/scores`` how far each
+    split's predictions are off: the root mean squared error, and R squared (NULL where all
+    plays are equal)."""
+    rows = track_plays(tracks).select(
+        "row_id", F.when(F.col("released_year") <= cutoff_year, "train").otherwise("test").alias("split"),
+        "released_year", "streams", F.col("streams").cast("double").alias("_label"), *AUDIO_ATTRIBUTES,
+    ).dropna()
+    train = rows.where("split = 'train'")
     if train.isEmpty():
-        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+        weights, scored = [(name, None) for name in ("intercept", *AUDIO_ATTRIBUTES)], rows.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        scored = linear_predict(linear_fit(train, AUDIO_ATTRIBUTES, "_label"), rows, AUDIO_ATTRIBUTES)
-    split = F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split")
-    return scored.select(split, "row_id", "released_year", "streams", "prediction")
+        model = linear_fit(train, AUDIO_ATTRIBUTES, "_label")
+        weights = [("intercept", float(model.intercept)), *zip(AUDIO_ATTRIBUTES, map(float, model.coefficients))]
+        scored = linear_predict(model, rows, AUDIO_ATTRIBUTES)
+    write_table(tracks.sparkSession.createDataFrame(weights, "term string, weight double").coalesce(1), f"{root}/weights")
+    error, spread = F.avg((F.col("prediction") - F.col("_label")) ** 2), F.var_pop("_label")
+    write_table(scored.groupBy("split").agg(F.sqrt(error).alias("rmse"), (1 - F.try_divide(error, spread)).alias("r2")), f"{root}/scores")
+    return scored.select("row_id", "split", "streams", "prediction")
 
 
 def _top_credits(plays: DataFrame, k: int) -> DataFrame:
@@ -429,8 +438,8 @@ def artist_release_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artist_release_trend(_tracks(spark, tables_dir))
 
 
-def attribute_plays_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attribute_plays_model(_tracks(spark, tables_dir))
+def attribute_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribute_model(_tracks(spark, tables_dir), output_root(spark, "music_attribute_model"))
 
 
 def artist_best_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,6 @@ def test_a_stopped_load_goes_on_and_repeated_loads_change_nothing(spark, scratch
     # Files of earlier days stay as they were, those of the unfinished day are replaced.
     assert {f for f, time in before.items() if files(root).get(f) != time} == {f for f in before if "load_day=2022-01-03" in f}
     assert chart_load.load_waiting_days(spark, root) == []
-    entries = spark.read.parquet(f"{root}/entries").drop("load_day")
-    chart_load.load_day(spark, root, dt.date(2022, 1, 3), [dt.date(2022, 1, 1)], entries.schema)
+    entries = spark.read.parquet(f"{root}/entries")
+    chart_load.load_day(spark, root, dt.date(2022, 1, 3), chart_load.charts_by_day(entries), entries.drop("load_day").schema)
     assert versions(spark, root) == expected

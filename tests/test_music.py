@@ -65,17 +65,34 @@ def test_parse_plays_edge_cases(spark):
     assert out == [12, None, None, None, 3000000000, None, None]
 
 
-def test_attribute_model_finds_known_coefficients(spark):
+def test_attribute_model_finds_known_coefficients(spark, scratch_dir):
     # Made-up tracks whose plays are 1000 + 30 * danceability + 7 * energy.
     tracks = spark.range(40).selectExpr(
         "id AS row_id", "CAST(2000 + id AS INT) AS released_year", "id * 7 % 11 AS danceability", "id * 5 % 13 AS energy",
         *[f"id * {n} % 17 AS {name}" for n, name in enumerate(music.AUDIO_ATTRIBUTES, 2) if name not in ("danceability", "energy")],
     ).withColumn("streams", F.expr("CAST(1000 + 30 * danceability + 7 * energy AS STRING)"))
     unreadable = tracks.where("row_id = 0").withColumn("streams", F.lit("n/a"))
-    out = music.attribute_plays_model(tracks.union(unreadable)).collect()
+    out = music.attribute_model(tracks.union(unreadable), scratch_dir).collect()
     assert sorted(r.row_id for r in out if r.split == "test") == list(range(23, 40)) and len(out) == 40
     assert all(r.prediction == pytest.approx(r.streams, abs=1e-4) for r in out)
-    assert {r.prediction for r in music.attribute_plays_model(tracks, 1999).collect()} == {None}
+    weights = dict(map(tuple, spark.read.parquet(f"{scratch_dir}/weights").collect()))
+    assert [weights[t] for t in ("intercept", "danceability", "energy", "valence")] == pytest.approx([1000, 30, 7, 0], abs=1e-4)
+    scores = spark.read.parquet(f"{scratch_dir}/scores").collect()
+    assert {r.split for r in scores} == {"train", "test"} and all(r.rmse < 1e-4 and r.r2 == pytest.approx(1) for r in scores)
+    assert {r.prediction for r in music.attribute_model(tracks, scratch_dir, 1999).collect()} == {None}
+
+
+def test_dependent_attributes_do_not_change_predictions(spark, scratch_dir):
+    # Made-up tracks: one attribute is constant, and one is always twice another.
+    plain = spark.range(60).selectExpr(
+        "id AS row_id", "2000 AS released_year", "CAST(100000 + id * id AS STRING) AS streams",
+        *[f"id * {n} % 23 AS {name}" for n, name in enumerate(music.AUDIO_ATTRIBUTES, 2)],
+    ).withColumn("speechiness", F.lit(4))
+    dependent = plain.withColumn("liveness", F.col("valence") * 2)
+    predicted = lambda rows: [r.prediction for r in music.attribute_model(rows, scratch_dir).orderBy("row_id").collect()]
+    without = predicted(plain.withColumn("liveness", F.lit(0)))
+    assert predicted(dependent) == pytest.approx(without, rel=1e-6)
+    assert sum(without) == pytest.approx(sum(100000 + i * i for i in range(60)))
 
 
 def test_rank_keeps_ties(spark):
