@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.textual import give_back_memory
 from quarry.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -182,7 +183,9 @@ class BytePairCodec:
 @functools.lru_cache(maxsize=2)
 def codec(definition: bytes) -> BytePairCodec:
     """One codec per vocabulary and Python process."""
-    return BytePairCodec(definition)
+    own = BytePairCodec(definition)
+    give_back_memory()  # reading the definition takes more than the codec keeps
+    return own
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -207,6 +210,7 @@ def encode_column(text: Column, vocabulary: bytes) -> Column:
         own = codec(vocabulary)
         for texts in slices(batches):
             yield pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
+        give_back_memory()
 
     # Kept from being evaluated anew for every use of the result.
     return encode.asNondeterministic()(text)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, dealt_in_blocks, materialised, spanning_links
-from quarry.llm.textual import Words, chunks, set_hash, shingles, text_bytes
+from quarry.llm.textual import Words, chunks, give_back_memory, set_hash, shingles, text_bytes
 from quarry.sources.tables import read_table
 
 # Words are counted in 2**20 cells whatever the corpus, 4 MB in all. A shingle is as rare
@@ -101,6 +101,10 @@ def signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
+# Bytes of a group of texts after which its task returns memory.
+LARGE_GROUP = 1 << 23
+
+
 def _links(nodes: np.ndarray, found: tuple[list[int], list[int]]) -> pa.Table:
     return pa.table({"a": pa.array(nodes[found[0]], pa.int64()), "b": pa.array(nodes[found[1]], pa.int64())})
 
@@ -171,7 +175,11 @@ def verified_links(docs: DataFrame, members: DataFrame, size: int, percent: int)
             common = common[np.searchsorted(state["rest"], rest)]
             return (100 + percent) * common >= percent * (sizes[x] + sizes[rest])
 
-        return _links(nodes, spanning_links(len(nodes), link))
+        links = _links(nodes, spanning_links(len(nodes), link))
+        if group.nbytes > LARGE_GROUP:
+            state.clear()
+            give_back_memory()
+        return links
 
     dealt = dealt_in_blocks(members, "family", F.col("n"))
     # Most documents have no candidate partner: a table of bounded size keeps them from the join.
