@@ -7,10 +7,12 @@ constant column) is NULL rather than an error or NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.kernels import grid_sign_sum_frame, sign_sum_frame
+from quarry.operators.kernels import sign_sum_frame
+from quarry.operators.numbering import number_values
+from quarry.session import cut_lineage, output_root
 
 
 def _q(name: str) -> str:
@@ -138,8 +140,6 @@ def spearman_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     so no column is sorted in one task; the rank tables are joined back to the
     weighted (x, y) cells and reduced with weighted sums.
     """
-    from quarry.operators.numbering import number_values
-
     cells = _complete_pairs(df, cols)
     xs = cells.groupBy("pid", "x").agg(F.sum("w").alias("w")).select(
         "pid", F.lit(0).alias("axis"), F.col("x").alias("v"), "w"
@@ -177,75 +177,22 @@ def spearman_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def kendall_pairs(
-    df: DataFrame, cols: list[str], max_buckets: int = 256, target_cells: int = 100_000
+    df: DataFrame, cols: list[str], group_rows: int = 100_000, fan_out: int = 64
 ) -> DataFrame:
     """Kendall's tau-b of every ordered pair, diagonal included, exact.
 
     ``tau = S / sqrt((n0 - Tx)(n0 - Ty))`` with ``S`` = concordant minus
     discordant pairs, ``n0 = m(m-1)/2`` and ``Tx``, ``Ty`` the pairs tied in x
-    and in y. Counting ``S`` by comparing all pairs is quadratic, so each axis is
-    cut into value ranges (approximate quantiles; equal values share a range) and
-    every pair of rows falls into exactly one class:
-
-    1. same x range and same y range: counted inside each grid cell;
-    2. same x range, different y range: inside each x range, with y replaced by
-       its range number;
-    3. different x range, same y range: inside each y range, with x replaced by
-       its range number;
-    4. different in both: from prefix sums over the range grid.
-
-    Classes 1-3 run a vectorised O(k log^2 k) kernel per group with
-    ``applyInPandas``; class 4 works on at most ``buckets**2`` cells per pair. No
-    group holds all rows of a hot value: the rows of a heavy x value are spread
-    over y ranges in class 1 and collapse to one point per y range in class 2.
-
-    Each pair gets ``ceil(sqrt(cells / target_cells))`` ranges per axis (at most
-    ``max_buckets``), so a grid cell holds about ``target_cells`` points and small
-    pairs run as a single group.
+    and in y. Comparing all pairs would be quadratic; ``S`` is added up from groups
+    of fewer than ``group_rows`` x 2 points however many rows there are (see
+    ``comparison_groups``), each counted by a vectorised kernel, and from prefix
+    sums between the groups.
     """
+    rows = df.count()
     cells = _complete_pairs(df, cols)
-    buckets = max_buckets
-    fractions = [i / buckets for i in range(1, buckets)]
-    per_pair = F.least(
-        F.lit(buckets),
-        F.greatest(F.lit(1), F.ceil(F.sqrt(F.count(F.lit(1)) / F.lit(float(target_cells))))),
-    )
-    stride = F.floor(F.lit(buckets) / F.col("_b"))
-    edges = cells.groupBy("pid").agg(
-        F.percentile_approx("x", fractions, 1000).alias("ex"),
-        F.percentile_approx("y", fractions, 1000).alias("ey"),
-        per_pair.alias("_b"),
-    ).select(
-        "pid",
-        F.filter("ex", lambda e, i: (i + 1) % stride == 0).alias("ex"),
-        F.filter("ey", lambda e, i: (i + 1) % stride == 0).alias("ey"),
-    )
-    placed = cells.join(F.broadcast(edges), "pid").select(
-        "pid",
-        "x",
-        "y",
-        "w",
-        F.size(F.filter("ex", lambda e: e < F.col("x"))).alias("bx"),
-        F.size(F.filter("ey", lambda e: e < F.col("y"))).alias("by"),
-    )
+    if rows > group_rows:
+        cells = cut_lineage(cells, output_root(df.sparkSession, "scratch"))
     w = F.col("w").cast("double")
-    same_cell = placed.select(
-        "pid", F.lit(1).alias("cls"), (F.col("bx") * buckets + F.col("by")).alias("g"),
-        F.col("x").alias("u"), F.col("y").alias("v"), w.alias("w"),
-    )
-    same_x = placed.groupBy("pid", "bx", "x", "by").agg(F.sum(w).alias("w")).select(
-        "pid", F.lit(2).alias("cls"), F.col("bx").alias("g"),
-        F.col("x").alias("u"), F.col("by").cast("double").alias("v"), "w",
-    )
-    same_y = placed.groupBy("pid", "by", "bx", "y").agg(F.sum(w).alias("w")).select(
-        "pid", F.lit(3).alias("cls"), F.col("by").alias("g"),
-        F.col("bx").cast("double").alias("u"), F.col("y").alias("v"), "w",
-    )
-    points = same_cell.unionByName(same_x).unionByName(same_y)
-    s_local = points.groupBy("pid", "cls", "g").applyInPandas(sign_sum_frame, "pid int, s double")
-    grid = placed.groupBy("pid", "bx", "by").agg(F.sum(w).alias("w"))
-    s_grid = grid.groupBy("pid").applyInPandas(grid_sign_sum_frame, "pid int, s double")
-    s_total = s_local.unionByName(s_grid).groupBy("pid").agg(F.sum("s").alias("s"))
 
     def ties(axis: str) -> DataFrame:
         c = cells.groupBy("pid", axis).agg(F.sum(w).alias("c"))
@@ -253,9 +200,96 @@ def kendall_pairs(
             F.sum(F.col("c") * (F.col("c") - 1) / 2.0).alias(f"t{axis}"), F.sum("c").alias(f"m{axis}")
         )
 
-    stats = ties("x").join(ties("y").drop("my"), "pid").join(s_total, "pid", "left")
+    signs = _sign_sums(cells, rows, group_rows, fan_out)
+    stats = ties("x").join(ties("y").drop("my"), "pid").join(signs, "pid", "left")
     n0 = F.col("mx") * (F.col("mx") - 1) / 2.0
     denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
     tau = F.when(denom > 0, F.coalesce(F.col("s"), F.lit(0.0)) / F.sqrt(denom))
     per_pair = stats.select("pid", tau.alias("corr"))
     return _assemble(df.sparkSession, cols, per_pair, _diagonal(df, cols))
+
+
+def _sign_sums(cells: DataFrame, rows: int, group_rows: int, fan_out: int) -> DataFrame:
+    """Concordant minus discordant pairs (pid, s) of weighted (pid, x, y, w) cells."""
+    if rows <= group_rows:
+        points = cells.select("pid", F.col("x").alias("u"), F.col("y").alias("v"), "w")
+        return points.groupBy("pid").applyInPandas(sign_sum_frame, "pid int, s double")
+    groups = cut_lineage(
+        comparison_groups(cells, rows, group_rows, fan_out), output_root(cells.sparkSession, "scratch")
+    )
+    inside = groups.groupBy("pid", "level", "part", "range").applyInPandas(sign_sum_frame, "pid int, s double")
+    return inside.unionByName(_signs_between_ranges(groups, fan_out)).groupBy("pid").agg(F.sum("s").alias("s"))
+
+
+def comparison_groups(cells: DataFrame, rows: int, group_rows: int, fan_out: int) -> DataFrame:
+    """Points (pid, level, part, range, u, v, w) whose comparisons make up ``S``.
+
+    The x values are cut into blocks of about ``group_rows`` cells; a value with more
+    cells than that has a block of its own. ``fan_out`` blocks form a part of level 1,
+    ``fan_out`` of those a part of level 2, up to one part that holds everything. Two
+    cells with different x then meet in exactly one place:
+
+    * level 0, when they share a block: x and y are compared as they are. A block of
+      one x value has nothing to compare and is left out;
+    * the lowest level where they share a part: x is replaced by the number of the
+      piece of that part (``u``), so cells of equal piece and y become one point.
+
+    From level 1 on, the points of a part are cut again, into ranges of y with about
+    ``group_rows`` points. One y value has at most ``fan_out`` points there, so no
+    group grows with the table, whatever values are frequent.
+    """
+    per_x = cells.groupBy("pid", "x").agg(F.count(F.lit(1)).alias("n"))
+    block = F.floor(F.col("_before") / group_rows) * 2 + (F.col("n") > group_rows).cast("int")
+    blocks = number_values(per_x, "x", groups=["pid"], weight="n").select("pid", "x", block.alias("block"))
+    placed = cells.join(blocks, ["pid", "x"])
+    inside_blocks = placed.where("block % 2 = 0").select(
+        "pid", F.lit(0).alias("level"), F.col("block").alias("part"), F.lit(0).cast("bigint").alias("range"),
+        F.col("x").alias("u"), F.col("y").alias("v"), "w",
+    )
+
+    levels = 1
+    while fan_out**levels < 2 * (rows // group_rows + 1):
+        levels += 1
+    places = ", ".join(
+        f"named_struct('level', {level}, 'part', block div {fan_out**level}L, "
+        f"'u', CAST(block div {fan_out ** (level - 1)}L % {fan_out} AS DOUBLE))"
+        for level in range(1, levels + 1)
+    )
+    part = ["pid", "level", "part"]
+    points = (
+        placed.selectExpr("pid", "y AS v", "w", f"explode(array({places})) AS place")
+        .select("pid", "place.*", "v", "w")
+        .groupBy(*part, "u", "v")
+        .agg(F.sum("w").alias("w"))
+    )
+    per_y = points.groupBy(*part, "v").agg(F.count(F.lit(1)).alias("n"))
+    ranges = number_values(per_y, "v", groups=part, weight="n").select(
+        *part, "v", F.floor(F.col("_before") / group_rows).alias("range")
+    )
+    return inside_blocks.unionByName(points.join(ranges, [*part, "v"]))
+
+
+def _signs_between_ranges(groups: DataFrame, fan_out: int) -> DataFrame:
+    """Comparisons of points in different y ranges of one part, from the weight of
+    each (range, piece): every point counts the pieces below its own in earlier ranges
+    as concordant and those above it as discordant."""
+    part = ["pid", "level", "part"]
+    weights = groups.where("level > 0").groupBy(*part, "range", F.col("u").cast("int").alias("u")).agg(
+        F.sum("w").cast("double").alias("w")
+    )
+    # At most fan_out entries a range; pieces without points in a range need a row too.
+    by_range = weights.groupBy(*part, "range").agg(
+        F.map_from_entries(F.collect_list(F.struct("u", "w"))).alias("pieces")
+    )
+    full = by_range.select(
+        *part, "range", "pieces", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))).alias("u")
+    ).select(*part, "range", "u", F.coalesce(F.try_element_at("pieces", F.col("u")), F.lit(0.0)).alias("w"))
+    before = (Window.unboundedPreceding, -1)
+    earlier_ranges = Window.partitionBy(*part, "u").orderBy("range").rowsBetween(*before)
+    same_range = Window.partitionBy(*part, "range")
+    counted = (
+        full.withColumn("earlier", F.coalesce(F.sum("w").over(earlier_ranges), F.lit(0.0)))
+        .withColumn("below", F.coalesce(F.sum("earlier").over(same_range.orderBy("u").rowsBetween(*before)), F.lit(0.0)))
+        .withColumn("above", F.sum("earlier").over(same_range) - F.col("below") - F.col("earlier"))
+    )
+    return counted.groupBy("pid").agg(F.sum(F.col("w") * (F.col("below") - F.col("above"))).alias("s"))

@@ -2,7 +2,7 @@
 
 The module is registered with cloudpickle to travel by value, so executors run
 these functions without the package being installed on them. Each kernel sees
-one bounded group (a value range of one column pair), never a whole column.
+one group of bounded size, never a whole column of a large table.
 """
 
 import sys
@@ -62,20 +62,3 @@ def weighted_inversions(vals, wts):
         wts = wts[order]
         width *= 2
     return total
-
-
-def grid_sign_sum_frame(pdf):
-    """Pairs in different x buckets and different y buckets, from the bucket grid
-    of one pair: Σ G[a][b] (points below-left − points above-left)."""
-    import numpy as np
-    import pandas as pd
-
-    nx = int(pdf["bx"].max()) + 1
-    ny = int(pdf["by"].max()) + 1
-    g = np.zeros((nx, ny))
-    np.add.at(g, (pdf["bx"].to_numpy(), pdf["by"].to_numpy()), pdf["w"].to_numpy().astype(np.float64))
-    col_prefix = np.cumsum(g, axis=0) - g  # points in earlier x buckets, same y bucket
-    below = np.cumsum(col_prefix, axis=1) - col_prefix  # earlier x, earlier y
-    above = col_prefix.sum(axis=1, keepdims=True) - np.cumsum(col_prefix, axis=1)  # earlier x, later y
-    s = float((g * (below - above)).sum())
-    return pd.DataFrame({"pid": [int(pdf["pid"].iloc[0])], "s": [s]})

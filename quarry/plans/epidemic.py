@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import contains_ignore_case, nan_to_null, parse_count, percent_ratio
-from quarry.operators.metrics import distinct_with_null, running_total
+from quarry.operators.metrics import distinct_with_null, spread_running_total
 from quarry.session import output_root
 from quarry.sources import schemas
 from quarry.sources.tables import (
@@ -164,7 +164,7 @@ def _vaccination_running(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
         "location", "date", "new_vaccinations", parse_count("new_vaccinations").alias("_nv")
     )
     joined = d.join(v, ["location", "date"], "inner")
-    return running_total(joined, ["location"], "date", "_nv", "rolling_people_vaccinated")
+    return spread_running_total(joined, ["location"], "date", "_nv", "rolling_people_vaccinated")
 
 
 def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:

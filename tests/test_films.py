@@ -3,8 +3,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.operators.correlation import kendall_pairs, pearson_pairs, spearman_pairs
+from quarry.operators.correlation import comparison_groups, kendall_pairs, pearson_pairs, spearman_pairs
 from quarry.operators.encoding import encode_first_seen, encode_sorted
 from quarry.operators.profiling import box_summary, null_profile
 from quarry.operators.regression import trend_line
@@ -75,17 +76,29 @@ def _kendall_brute(xs, ys):
     return s / math.sqrt(d) if d > 0 else None
 
 
-def test_kendall_with_a_hot_value_and_many_ranges(spark):
-    # One x value holds a third of the rows; many small value ranges force all
-    # four pair classes to be used.
+def _with_hot_x(spark, n):
+    """Made-up points: a third of them share one x value."""
     rng = np.random.default_rng(7)
-    xs = np.concatenate([np.full(300, 5.0), rng.integers(0, 40, 600).astype(float)])
-    ys = rng.integers(0, 25, 900).astype(float)
-    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(xs, ys)], "x double, y double")
-    got = {(r.col_x, r.col_y): r.corr for r in kendall_pairs(df, ["x", "y"], max_buckets=8, target_cells=5).collect()}
+    xs = np.concatenate([np.full(n // 3, 5.0), rng.integers(0, 40, n - n // 3).astype(float)])
+    ys = rng.integers(0, n // 4, n).astype(float)
+    return xs, ys, spark.createDataFrame([(float(a), float(b)) for a, b in zip(xs, ys)], "x double, y double")
+
+
+@pytest.mark.parametrize("n", [90, 900])
+def test_kendall_over_many_groups_equals_comparing_all_pairs(spark, n):
+    xs, ys, df = _with_hot_x(spark, n)
+    got = {(r.col_x, r.col_y): r.corr for r in kendall_pairs(df, ["x", "y"], group_rows=20, fan_out=4).collect()}
     assert got[("x", "y")] == pytest.approx(_kendall_brute(xs, ys), abs=1e-12)
 
 
+def test_kendall_groups_stay_bounded_when_rows_grow_tenfold(spark):
+    for n in (600, 6000):
+        _, _, df = _with_hot_x(spark, n)
+        cells = df.selectExpr("0 AS pid", "x", "y").groupBy("pid", "x", "y").agg(F.count("*").alias("w"))
+        groups = comparison_groups(cells, n, group_rows=50, fan_out=8).groupBy("level", "part", "range").count()
+        assert groups.agg(F.max("count")).collect()[0][0] < 2 * 50
+
+
 def test_box_summary_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "g double")
     r = box_summary(df, "g").collect()[0]

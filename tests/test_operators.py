@@ -1,10 +1,13 @@
 """Operators used inside the analyses, checked on small hand-made inputs."""
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.correlation import matrix_to_pairs, pairs_to_matrix, pearson_pairs
-from quarry.operators.metrics import count_groups, share_of_total, value_counts
+from quarry.operators.metrics import count_groups, running_total, share_of_total, spread_running_total, value_counts
 from quarry.operators.ranking import peak_period, semi_join_keys, top_k_keys
 from quarry.operators.regression import linear_fit, linear_predict, trend_line
 
@@ -53,3 +56,17 @@ def test_matrix_round_trip(spark):
     assert back.keys() == orig.keys()
     for key, value in orig.items():
         assert back[key] == pytest.approx(value)
+
+
+def test_spread_running_total_equals_the_window(spark):
+    # Made-up rows: one entity holds most of them; days repeat, and keys, days and values can be missing.
+    rng = random.Random(3)
+    day = lambda: None if rng.random() < 0.02 else dt.date(2020, 11, 1) + dt.timedelta(rng.randrange(200))
+    rows = [(rng.choice(["hot"] * 8 + ["a", None]), day(), rng.choice([None, None, 1, 5, -2]), i) for i in range(1500)]
+    rows += [("unreported", dt.date(2021, 1, d), None, d) for d in (1, 2)]
+    df = spark.createDataFrame(rows, "k string, day date, n bigint, i int")
+    expected = {(r.k, r.i): r.total for r in running_total(df, ["k"], "day", "n", "total").collect()}
+    spread = spread_running_total(df, ["k"], "day", "n", "total")
+    assert spread.columns == [*df.columns, "total"]
+    got = spread.collect()
+    assert len(got) == len(rows) and {(r.k, r.i): r.total for r in got} == expected
