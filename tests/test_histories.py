@@ -5,10 +5,12 @@ import math
 
 import pytest
 
-from quarry.plans import chart_runs, credits, incidence, resales
+from quarry.plans import chart_moves, chart_runs, credits, film_history, incidence, resales
 from tests.helpers import assert_matches_sql
 
 CASES = [
+    (chart_moves.daily_movers_job, chart_moves.DAILY_MOVERS_SQL),
+    (film_history.prior_records_job, film_history.PRIOR_RECORDS_SQL),
     (chart_runs.title_runs_job, chart_runs.TITLE_RUNS_SQL),
     (credits.song_catalog_job, credits.SONG_CATALOG_SQL),
     (credits.collaborations_job, credits.COLLABORATIONS_SQL),
@@ -63,3 +65,30 @@ def test_a_week_is_seven_days_and_conflicts_are_left_out(spark):
     reports = spark.createDataFrame(rows, "continent string, location string, date timestamp_ntz, population double, new_cases double")
     found = {r.date.day: tuple(r)[2:] for r in incidence.weekly_incidence(reports).collect()}
     assert found == {1: (5.0, 1, 2500.0), 7: (5.0, 1, 2500.0), 8: (-1.0, 1, None)}
+
+
+def test_moves_compare_with_the_chart_before_even_after_a_gap(spark):
+    march = lambda day: dt.datetime(2022, 3, day)
+    lines = [(1, "R", march(1), 3, "T", None), (2, "R", march(4), 1, "T", None), (3, "R", march(4), 5, "T", None), (4, "R", march(5), 1, "Other", "A"), (5, "R", march(9), 2, "T", None)]
+    charts = spark.createDataFrame(lines[::-1], "_c0 long, region string, chart_date timestamp_ntz, position int, track_name string, artist_names string")
+    moves = [tuple(r)[4:] for r in chart_moves.daily_movers(charts).where("track_name = 'T'").orderBy("chart_day").collect()]
+    assert moves == [(3, None, "new"), (1, 3, "up"), (None, 1, "out"), (2, None, "return")]
+
+
+def test_releases_are_split_or_put_aside(spark, scratch_dir):
+    texts = ["June 3, 1981 (Quoria)", " 1981 ", "may 1990 (New (Old) Land)", None, "February 30, 1990 (X)", "Juny 3, 1981", "1981 ()", "June 3 1981", "1981\n", "June 3, 1981 (Quoria)"]
+    films = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "row_id long, released string, gross double")
+    for _ in range(2):
+        clean = film_history.clean_catalogue(films, scratch_dir)
+    assert clean.columns == ["row_id", "release_date", "release_year", "release_country", "gross"]
+    assert sorted(tuple(r)[:4] for r in clean.collect()) == [
+        (0, dt.date(1981, 6, 3), 1981, "Quoria"), (1, None, 1981, None), (2, None, 1990, "New (Old) Land"), (3, None, None, None)]
+    assert sorted(r.row_id for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()) == [4, 5, 6, 7, 8]
+
+
+def test_prior_records_leave_out_films_of_the_same_year(spark):
+    rows = [(1, 1990, "D", "S", None, 10.0), (2, 1990, "D", None, None, None), (3, 1992, "D", "D", None, math.nan), (4, 1992, "D", "D", None, math.nan), (5, 1995, "S", "S", "C", 1.0)]
+    films = spark.createDataFrame(rows, "row_id long, year int, director string, star string, company string, gross double")
+    found = {r.row_id: tuple(r)[2:] for r in film_history.prior_records(films).collect()}
+    none = (0, None)
+    assert found == {1: none * 3, 2: none * 3, 3: (2, 10.0) + none * 2, 5: none + (1, 10.0) + none}
