@@ -15,6 +15,7 @@ CASES = [
     (credits.song_catalog_job, credits.SONG_CATALOG_SQL),
     (credits.collaborations_job, credits.COLLABORATIONS_SQL),
     (resales.resale_price_changes_job, resales.RESALE_PRICE_CHANGES_SQL),
+    (incidence.fatality_by_coverage_job, incidence.FATALITY_BY_COVERAGE_SQL),
     (incidence.weekly_incidence_job, incidence.WEEKLY_INCIDENCE_SQL),
 ]
 
@@ -92,3 +93,14 @@ def test_prior_records_leave_out_films_of_the_same_year(spark):
     found = {r.row_id: tuple(r)[2:] for r in film_history.prior_records(films).collect()}
     none = (0, None)
     assert found == {1: none * 3, 2: none * 3, 3: (2, 10.0) + none * 2, 5: none + (1, 10.0) + none}
+
+
+def test_coverage_is_the_latest_count_up_to_the_day(spark):
+    day = lambda d: dt.datetime(2021, 5, d)
+    rows = [("E", "L", day(1), 100.0, 10.0, "1"), ("E", "L", day(3), 100.0, 20.0, " 4"), ("E", "L", day(4), 100.0, math.nan, "n/a"),
+            ("E", "N", day(4), math.nan, 5.0, "5"), (None, "W", day(4), 100.0, 5.0, "5"), ("E", "M", day(4), 10.0, 0.0, "1")]
+    reports = spark.createDataFrame(rows, "continent string, location string, date timestamp_ntz, population double, new_cases double, new_deaths string")
+    counts = [("L ", day(2), "25"), ("L", day(2), "31"), ("L", day(3), ""), ("L", day(5), "90")]
+    vaccinations = spark.createDataFrame(counts, "location string, date timestamp_ntz, people_vaccinated string")
+    found = sorted(map(tuple, incidence.fatality_by_coverage(reports, vaccinations).collect()))
+    assert found == [(0, 2, 10.0, 2, 20.0), (30, 2, 20.0, 4, 20.0)]
