@@ -62,3 +62,38 @@ def weighted_inversions(vals, wts):
         wts = wts[order]
         width *= 2
     return total
+
+
+def index_levels_frame(pdf):
+    """Least-squares level of each period from sums of log growth between pairs of periods.
+
+    Rows are (period, previous, pairs, growth), ``previous`` being missing where a period only
+    has first observations. The earliest period has level 0; periods that no chain of
+    pairs links to it get none. Returns (period, pairs, level), one row per period.
+    """
+    import numpy as np
+    import pandas as pd
+
+    periods = sorted(pdf["period"].unique())
+    place = {period: i for i, period in enumerate(periods)}
+    weights = np.zeros((len(periods), len(periods)))
+    growth = np.zeros(len(periods))
+    linked = pdf[pdf["previous"].notna()]
+    for row in linked.itertuples():
+        i, j = place[row.period], place[row.previous]
+        if i != j:
+            weights[i, j] += row.pairs
+            weights[j, i] += row.pairs
+            growth[i] += row.growth
+            growth[j] -= row.growth
+    reached = np.zeros(len(periods), dtype=bool)
+    reached[0] = True
+    for _ in periods:
+        reached |= (weights[reached] > 0).any(axis=0)
+    levels = np.where(reached, 0.0, np.nan)
+    solved = np.flatnonzero(reached)[1:]
+    if len(solved):
+        equations = np.diag(weights.sum(axis=1)) - weights
+        levels[solved] = np.linalg.solve(equations[np.ix_(solved, solved)], growth[solved])
+    pairs = linked.groupby("period")["pairs"].sum().reindex(periods, fill_value=0)
+    return pd.DataFrame({"period": periods, "pairs": pairs.to_numpy().astype("int64"), "level": levels})

@@ -1,11 +1,13 @@
-"""Price changes between sales of the same parcel."""
+"""Price changes between sales of the same parcel, and a price index made of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import nan_to_null
 from quarry.operators.cleaning import first_of_groups
+from quarry.operators.kernels import index_levels_frame
 from quarry.plans.sales import fill_address
 from quarry.sources.tables import read_table
 
@@ -34,6 +36,29 @@ def resale_price_changes(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_index(sales: DataFrame) -> DataFrame:
+    """Quarterly price index (earliest quarter: 100) from parcels sold more than once.
+
+    Each sale is compared with the parcel's sale before it, so the index does not depend on
+    which parcels happen to sell. The pairs are summed up by their two quarters; only
+    these sums, whose number the calendar bounds, reach the one task that fits the levels.
+    ``price_index`` is NULL where no chain of pairs links a quarter to the earliest.
+    """
+    order = Window.partitionBy("parcel_id").orderBy("sale_date", "unique_id")
+    dated = priced_sales(sales).withColumn("period", F.trunc("sale_date", "quarter"))
+    pairs = dated.select(
+        "period", F.lag("period").over(order).alias("previous"),
+        (F.ln("sale_price") - F.ln(F.lag("sale_price").over(order))).alias("growth"),
+    )
+    sums = pairs.groupBy("period", "previous").agg(F.count("*").alias("pairs"), F.sum("growth").alias("growth"))
+    levels = sums.groupBy().applyInPandas(index_levels_frame, "period date, pairs bigint, level double")
+    return levels.select(F.col("period").alias("quarter"), "pairs", (F.exp(nan_to_null("level")) * 100).alias("price_index"))
+
+
+def price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_index(read_table(spark, tables_dir, "property_sales"))
+
+
 def resale_price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resale_price_changes(read_table(spark, tables_dir, "property_sales"))
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from quarry.plans import chart_moves, chart_runs, credits, film_history, incidence, resales
@@ -104,3 +105,27 @@ def test_coverage_is_the_latest_count_up_to_the_day(spark):
     vaccinations = spark.createDataFrame(counts, "location string, date timestamp_ntz, people_vaccinated string")
     found = sorted(map(tuple, incidence.fatality_by_coverage(reports, vaccinations).collect()))
     assert found == [(0, 2, 10.0, 2, 20.0), (30, 2, 20.0, 4, 20.0)]
+
+
+def test_price_index_equals_a_regression_over_all_pairs(spark, tables_dir):
+    quarter = lambda day: (day.year, (day.month - 1) // 3)
+    pairs = [(quarter(r.sale_date), quarter(r.sale_date - dt.timedelta(r.days_held)), math.log(r.sale_price / r.previous_price))
+             for r in resales.resale_price_changes_job(spark, tables_dir).collect()]
+    index = resales.price_index_job(spark, tables_dir).orderBy("quarter").collect()
+    place = {quarter(r.quarter): i for i, r in enumerate(index)}
+    design = np.zeros((len(pairs), len(index)))
+    for row, (later, earlier, _) in enumerate(pairs):
+        design[row, place[later]] += 1
+        design[row, place[earlier]] -= 1
+    levels = np.linalg.lstsq(design[:, 1:], np.array([p[2] for p in pairs]), rcond=None)[0]
+    assert [r.price_index for r in index] == pytest.approx([100.0, *(100 * np.exp(levels))])
+    assert sum(r.pairs for r in index) == len(pairs)
+
+
+def test_price_index_is_missing_where_no_resale_leads(spark):
+    rows = [(1, "P", 2013, 100.0), (2, "P", 2014, 150.0), (3, "Q", 2015, 10.0), (4, "Q", 2016, 20.0)]
+    schema = "unique_id long, parcel_id string, property_address string, sale_date timestamp_ntz, sale_price double, legal_reference string"
+    sales = spark.createDataFrame([(i, p, "x", dt.datetime(y, 5, 1), price, str(i)) for i, p, y, price in rows], schema)
+    found = {r.quarter: (r.pairs, r.price_index and round(r.price_index, 6)) for r in resales.price_index(sales).collect()}
+    assert found == {dt.date(2013, 4, 1): (0, 100.0), dt.date(2014, 4, 1): (1, 150.0), dt.date(2015, 4, 1): (0, None), dt.date(2016, 4, 1): (1, None)}
+    assert resales.price_index(sales.where("false")).collect() == []
