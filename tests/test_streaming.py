@@ -61,6 +61,18 @@ def test_region_totals_over_table(spark, odd_tables_dir, scratch_dir):
     assert_matches_sql(out, REGION_SQL, odd_tables_dir)
 
 
+def _as_folder(spark, tables_dir, name, scratch_dir):
+    """Store a table as a folder of several files, under its own name."""
+    read_table(spark, tables_dir, name).repartition(3).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    return f"{scratch_dir}/in"
+
+
+def test_region_totals_of_a_table_in_several_files(spark, odd_tables_dir, scratch_dir):
+    folder = _as_folder(spark, odd_tables_dir, "chart_entries", scratch_dir)
+    for _ in range(2):  # the second run finds nothing new
+        assert_matches_sql(jobs.region_totals_job(spark, folder), REGION_SQL, odd_tables_dir)
+
+
 def test_sales_stream_clean_once(spark, tables_dir, scratch_dir):
     from quarry.plans import sales
 
