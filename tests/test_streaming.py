@@ -73,6 +73,12 @@ def test_region_totals_of_a_table_in_several_files(spark, odd_tables_dir, scratc
         assert_matches_sql(jobs.region_totals_job(spark, folder), REGION_SQL, odd_tables_dir)
 
 
+def test_vaccination_totals_of_a_table_in_several_files(spark, odd_tables_dir, scratch_dir):
+    folder = _as_folder(spark, odd_tables_dir, "epi_vaccinations", scratch_dir)
+    for _ in range(2):
+        assert_matches_sql(jobs.vaccination_totals_job(spark, folder), VACC_SQL, odd_tables_dir)
+
+
 def test_sales_stream_clean_once(spark, tables_dir, scratch_dir):
     from quarry.plans import sales
 
