@@ -93,6 +93,13 @@ def test_sales_stream_clean_once(spark, tables_dir, scratch_dir):
     assert_same_rows(rows_of_spark(again.select(*jobs.STREAM_CLEAN_COLUMNS)), rows_of_spark(expected))
 
 
+def test_sales_clean_of_a_table_in_several_files(spark, tables_dir, scratch_dir):
+    folder = _as_folder(spark, tables_dir, "property_sales", scratch_dir)
+    whole = jobs.run_sales_clean(spark, tables_dir, f"{scratch_dir}/whole", "property_sales.parquet")
+    for _ in range(2):
+        assert_same_rows(rows_of_spark(jobs.sales_clean_job(spark, folder)), rows_of_spark(whole))
+
+
 def test_late_cutoff_drops_only_late_lines(spark, scratch_dir):
     # Made-up chart lines: the last file holds one line ten days behind the
     # latest date already seen, which the watermark must ignore. Spark judges
