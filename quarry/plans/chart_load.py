@@ -32,10 +32,10 @@ _VERSION = f"""region string, chart_date date, version int, new_entries bigint,
 
 def receive_lines(charts: DataFrame, arrivals: DataFrame, root: str) -> None:
     """Sort export lines by the day they arrived. Lines without an arrival are left out, and
-    lines sharing a number count once."""
+    lines sharing a number count once. Spark splits days with many lines over several tasks."""
     days = arrivals.groupBy("_c0").agg(F.to_date(F.min("arrived_at")).alias("load_day")).where("load_day IS NOT NULL")
     lines = charts.withColumn("chart_date", F.to_date("chart_date")).join(days, "_c0").dropDuplicates(["_c0"])
-    write_table(lines.repartitionByRange("load_day", "_c0"), f"{root}/entries", partition_by=["load_day"], sort_within=["load_day"])
+    write_table(lines.hint("rebalance", "load_day"), f"{root}/entries", partition_by=["load_day"], sort_within=["load_day"])
 
 
 def _folder(spark: SparkSession, path: str):

@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import chart_load
 
@@ -49,6 +50,20 @@ def test_versions_equal_a_reload_of_everything(spark, scratch_dir):
     assert last[3:] == (3, 1, 4, 31, "E")
 
 
+def test_receiving_lines_computes_them_once(spark, scratch_dir):
+    charts, arrivals, _ = write_inputs(spark, scratch_dir, LINES)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        computed.add(1)
+        return title
+
+    charts = charts.withColumn("track_name", counted.asNondeterministic()("track_name"))
+    chart_load.receive_lines(charts, arrivals, f"{scratch_dir}/load")
+    assert computed.value == charts.count() == len(LINES) + 2
+
+
 def test_a_stopped_load_goes_on_and_repeated_loads_change_nothing(spark, scratch_dir, monkeypatch):
     charts, arrivals, expected = write_inputs(spark, scratch_dir, LINES)
     root = f"{scratch_dir}/load"
