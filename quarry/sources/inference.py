@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.records import read_records, same_parts
 from quarry.sources.tables import write_and_read
 
 # Kinds of value; each number type holds those before it.
@@ -21,9 +22,16 @@ _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z
 
 def read_text_columns(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """All columns as text, under their header names (``_c<position>`` where one is empty).
-    An empty field is NULL, quoted or not."""
-    reader = spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-    rows = reader.option("inferSchema", False).option("multiLine", multi_line).option("mode", "FAILFAST").csv(path)
+    An empty field is NULL, quoted or not. With ``multi_line``, values may hold line breaks."""
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "FAILFAST"}
+    reader = spark.read.options(**options, header=True, inferSchema=False)
+    rows = reader.option("multiLine", multi_line).csv(path)
+    if multi_line:  # Spark would read each file in one task
+        records, layout = read_records(spark, path), ", ".join(f"`{c}` string" for c in rows.columns)
+        if records is None:
+            rows = reader.option("multiLine", False).csv(path)
+        else:
+            rows = records.select(F.from_csv("record", layout, options).alias("row")).select("row.*")
     return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
@@ -55,8 +63,9 @@ def column_types(rows: DataFrame) -> DataFrame:
 def load_inferred(spark: SparkSession, path: str, target: str, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write delimited text as a typed table at ``target``, replacing an earlier one. Returns
     the table and its ``column_types``."""
-    rows = read_text_columns(spark, path, multi_line=multi_line)
-    found = column_types(rows).collect()  # a row for each column
-    types = {r.column_name: {"timestamp": "timestamp_ntz"}.get(r.column_type, r.column_type) for r in found}
-    table = write_and_read(rows.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in rows.columns]), target)
+    with same_parts(spark):
+        rows = read_text_columns(spark, path, multi_line=multi_line)
+        found = column_types(rows).collect()  # a row for each column
+        types = {r.column_name: {"timestamp": "timestamp_ntz"}.get(r.column_type, r.column_type) for r in found}
+        table = write_and_read(rows.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in rows.columns]), target)
     return table, spark.createDataFrame(found, "position int, column_name string, column_type string, filled bigint")
