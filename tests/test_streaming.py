@@ -126,3 +126,28 @@ def test_late_cutoff_drops_only_late_lines(spark, scratch_dir):
                 os.rename(f"{src}/{name}/{f}", f"{src}/part-{name}.parquet")
     out = {r.chart_date.day: r.total_streams for r in jobs.run_late_cutoff(spark, src, f"{scratch_dir}/job").collect()}
     assert out == {20: 5, 21: 8, 22: 2}
+
+
+def test_late_cutoff_has_few_tasks_whatever_the_shuffle_partitions(spark, scratch_dir, monkeypatch):
+    # Made-up chart lines of three regions.
+    lines = spark.range(300).selectExpr(
+        "id AS _c0", "concat('R', id % 3) AS region", "timestamp_ntz'2022-01-01' AS chart_date", "1 AS position", "'t' AS track_name",
+        "'a' AS artist_names", "id AS streams", "1 AS peak_rank", "1 AS weeks_on_chart")
+    lines.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    adaptive, merge = [], jobs.merge_by_keys
+
+    def watched(session, batch, *args):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return merge(session, batch, *args)
+
+    monkeypatch.setattr(jobs, "merge_by_keys", watched)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rows = jobs.run_late_cutoff(spark, f"{scratch_dir}/landing", f"{scratch_dir}/job").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [name for name in os.listdir(f"{scratch_dir}/job/checkpoint/state/0") if name.isdigit()]
+    assert len(stores) <= 8 and set(adaptive) == {"true"}
+    assert sorted((r.region, r.entries, r.total_streams) for r in rows) == [("R0", 100, 14850), ("R1", 100, 14950), ("R2", 100, 15050)]
