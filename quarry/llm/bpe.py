@@ -13,7 +13,6 @@ or odd, encodes to ids that decode to the same text.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import struct
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textual import give_back_memory
+from quarry.llm.textual import give_back_memory, kept_by_worker
 from quarry.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -46,7 +45,7 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-@functools.lru_cache(maxsize=2)
+@kept_by_worker
 def token_bytes(definition: bytes) -> dict[int, bytes]:
     """The bytes that each id stands for; all that decoding needs."""
     spec, alphabet = json.loads(definition), byte_alphabet()
@@ -67,16 +66,14 @@ class BytePairCodec:
         ids = {bytes(alphabet[c] for c in t): i for t, i in spec["model"]["vocab"].items() if set(t) <= alphabet.keys()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
         names = {i: t for t, i in ids.items()}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = tuple(ids[bytes(alphabet[c] for c in x)] for x in (left, right))
             self.rank[pair] = rank
-            parts.setdefault(ids[names[pair[0]] + names[pair[1]]], (*pair, rank))
-        self.endings = {t: self._spine(t, 1, parts) for t in ids.values()}
-        self.beginnings = {t: self._spine(t, 0, parts) for t in ids.values()}
-        self.tokens = {t.decode("latin-1"): i for t, i in ids.items() if len(t) == 1 or i in parts}
+            self.parts.setdefault(ids[names[pair[0]] + names[pair[1]]], (*pair, rank))
+        self.tokens = {t.decode("latin-1"): i for t, i in ids.items() if len(t) == 1 or i in self.parts}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.tokens.items():
             self.automaton.add_word(token, (len(token), i))
@@ -89,11 +86,10 @@ class BytePairCodec:
         self.prefixes: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def _spine(token: int, side: int, parts: dict) -> list[tuple[int, float]]:
+    def _spine(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that stand at one edge of ``token`` while it is merged, each
         with the rank of the merge that uses it up."""
-        spine, until = [], float("inf")
+        spine, until, parts = [], float("inf"), self.parts
         while True:
             spine.append((token, until))
             if token not in parts:
@@ -105,10 +101,11 @@ class BytePairCodec:
         """Whether merging leaves the border between two tokens alone: no merge across
         it comes up before the merges that use up its two sides. Of two equal merges,
         the one further left goes first."""
+        beginnings = self._spine(pair[1], 0)
         fits = not any(
             rank < until_x and rank <= until_y
-            for x, until_x in self.endings[pair[0]]
-            for y, until_y in self.beginnings[pair[1]]
+            for x, until_x in self._spine(pair[0], 1)
+            for y, until_y in beginnings
             if (rank := self.rank.get((x, y))) is not None
         )
         if len(self.compatible) >= 2 * REMEMBERED_PIECES:
@@ -180,7 +177,7 @@ class BytePairCodec:
         return b"".join(out)
 
 
-@functools.lru_cache(maxsize=2)
+@kept_by_worker
 def codec(definition: bytes) -> BytePairCodec:
     """One codec per vocabulary and Python process."""
     own = BytePairCodec(definition)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, dealt_in_blocks, materialised, spanning_links
-from quarry.llm.textual import Words, chunks, give_back_memory, set_hash, shingles, text_bytes
+from quarry.llm.textual import Words, chunks, give_back_memory, make_room, set_hash, shingles, text_bytes
 from quarry.sources.tables import read_table
 
 # Words are counted in 2**20 cells whatever the corpus, 4 MB in all. A shingle is as rare
@@ -39,6 +39,7 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     cells = 1 << COUNT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         counts = np.zeros(cells, np.int64)
         for batch in batches:
             for chunk in chunks(text_bytes(batch.column(0))):
@@ -71,6 +72,7 @@ def signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         for batch in batches:
             n, node, prefix, cells = [], [], [], []
             for chunk in chunks(text_bytes(batch.column(1))):

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textual import give_back_memory, mix
+from quarry.llm.textual import give_back_memory, make_room, mix
 from quarry.llm.training import fit_in_one_task, sample_of_each
 from quarry.sources.tables import read_table
 
@@ -217,6 +217,7 @@ def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
+        make_room()
         predicted, posterior = [], []
         for start in range(0, len(texts), 256):
             names, scores = model.identify(texts.slice(start, 256).to_pylist())

@@ -6,7 +6,8 @@ A word is a run of bytes other than the six ASCII white-space characters. Words
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,26 @@ def give_back_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+_kept: list[Callable] = []
+
+
+def kept_by_worker(make: Callable) -> Callable:
+    """``make``, whose results a Python worker keeps for later tasks until one calls
+    ``make_room``."""
+    kept = functools.lru_cache(maxsize=2)(make)
+    _kept.append(kept)
+    return kept
+
+
+def make_room() -> None:
+    """Drops what earlier tasks of another kind left in this Python worker."""
+    held = [kept for kept in _kept if kept.cache_info().currsize]
+    for kept in held:
+        kept.cache_clear()
+    if held:
+        give_back_memory()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textual import Words, chunks, give_back_memory, text_bytes
+from quarry.llm.textual import Words, chunks, give_back_memory, make_room, text_bytes
 from quarry.llm.training import fit_in_one_task, sample_of_each
 from quarry.sources.tables import read_table
 
@@ -226,6 +226,7 @@ def set_thresholds(model: ToxicityModel, docs: DataFrame, labels: DataFrame, tra
 
     @F.arrow_udf("language int, place int")
     def measure(texts: pa.Array) -> pa.Array:
+        make_room()
         parts = [model.logits(part) for part in chunks(text_bytes(texts))] or [(np.zeros(0), np.zeros(0, int))]
         raw, language = (np.concatenate(x) for x in zip(*parts))
         place = np.rint(np.clip(raw, -30, 30) * STEPS)
@@ -274,6 +275,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        make_room()
         scores = pa.array([score for part in chunks(text_bytes(texts)) for score in model.scores(part)], pa.float64())
         give_back_memory()
         return scores

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.textual import give_back_memory
+from quarry.llm.textual import give_back_memory, make_room
 
 _STEPS = 1 << 30
 
@@ -33,6 +33,7 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[list[tuple]], Any]) -> Any
     Spark's driver only gets the result."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
         model = pickle.dumps(fit(rows))
         del rows

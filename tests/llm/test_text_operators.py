@@ -5,14 +5,17 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarry.llm import bpe, chat, components, embeddings, jaccard, languages, mixing, pages, quality, sharding, toxicity
+from quarry.llm.training import fit_in_one_task
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t", "x", "a b", "a b", "</s> <|endoftext|>!", "é 漢字 😀 \x00 \x1c ok", "word " * 3000, "z" * 5000]
@@ -249,3 +252,20 @@ def test_models_take_odd_texts(spark):
     assert [r.lang_pred for r in found][:3] == ["und"] * 3 and all(0 <= r.score <= 1 for r in found)
     assert toxicity.fit([("a", 0, None)]) is None
     assert {r.score for r in toxicity.score_toxicity(documents(spark, ODD_TEXTS), None).collect()} == {0.0}
+
+
+def test_other_steps_drop_the_encoder_that_a_worker_keeps():
+    class HereAndNow:  # runs the function of a task in this process
+        def repartition(self, n):
+            return self
+
+        def mapInArrow(self, run, schema):
+            self.found = [SimpleNamespace(**row) for batch in run(iter([pa.record_batch({"x": [1]})])) for row in batch.to_pylist()]
+            return self
+
+        def collect(self):
+            return self.found
+
+    vocabulary = bpe.read_vocabulary()
+    assert bpe.codec(vocabulary) is bpe.codec(vocabulary)
+    assert fit_in_one_task(HereAndNow(), lambda rows: bpe.codec.cache_info().currsize) == 0
