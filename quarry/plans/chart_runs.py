chart_title_runs: shuffle lines twice instead of three times

Symptom: chart_title_runs shuffled about eleven times the size of the stored table it reads.
Evidence: 3.3 million lines were shuffled by line number to drop copies, by title and day for the daily sums, and by title for the runs: 603 MB.
Fix: copies share title and day, so one shuffle by title and day serves both the removal of copies and the daily sums.
Effect: at 1 GB of input CPU 663 -> 658 s, shuffle 7.11 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 638 MB; at 6 GB of input CPU 3511 -> 2746 s, shuffle 46.11 -> 28.67 GB, spill 12.09 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 707 -> 587 s, shuffle 7.05 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -16,9 +16,12 @@ def title_runs(charts: DataFrame) -> DataFrame:
 
     A title is an exact pair of name and credit, NULL being a credit of its own. Lines are
     first added up by day, so the window that finds the runs sees at most one row for each
-    day a chart was published.
+    day a chart was published. One shuffle by title and day serves both these sums and the
+    removal of copies; dealt by title alone, a title with very many lines would fill one task.
     """
-    days = unique_lines(charts).groupBy(*TITLE, F.to_date("chart_date").alias("day")).agg(
+    title_day = (*TITLE, "day")
+    lines = charts.select("_c0", *TITLE, F.to_date("chart_date").alias("day"), "position", "streams")
+    days = unique_lines(lines.repartition(*title_day), title_day).groupBy(*title_day).agg(
         F.min("position").alias("position"), F.sum("streams").alias("streams")
     )
     # Consecutive dates less their rank give the same date all along a run.

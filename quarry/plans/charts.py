@@ -9,7 +9,7 @@ aggregate the chart drop the copies first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.metrics import running_total
@@ -34,9 +34,16 @@ def global_entries(charts: DataFrame) -> DataFrame:
     return global_chart(charts).drop("_c0")
 
 
-def unique_lines(charts: DataFrame) -> DataFrame:
-    """One row per export line number (copies are equal rows)."""
-    return charts.dropDuplicates(["_c0"])
+def unique_lines(charts: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per export line number (copies are equal rows).
+
+    ``dealt_by`` names columns that ``charts`` is already partitioned by. Copies are equal in
+    them too, so they lie in one partition and are found by sorting it, without a shuffle.
+    """
+    if not dealt_by:
+        return charts.dropDuplicates(["_c0"])
+    copy = F.row_number().over(Window.partitionBy(*dealt_by, "_c0").orderBy("_c0"))
+    return charts.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def tracks_missing_from_list(charts: DataFrame, tracks: DataFrame) -> DataFrame:

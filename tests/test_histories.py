@@ -37,6 +37,21 @@ def test_runs_break_at_missing_days_whatever_the_order_of_lines(spark):
     assert runs == {("R", 1): (3, 3, 7, 7), ("R", 5): (5, 1, 4, 1), ("r", 4): (4, 1, 1, 1)}
 
 
+def test_runs_need_two_shuffles_and_keep_missing_names_apart(spark):
+    march = lambda day: dt.datetime(2022, 3, day)
+    lines = [(1, None, march(1), 3, None, "", 4), (1, None, march(1), 3, None, "", 4), (2, None, march(2), 2, None, "", 4),
+             (3, None, march(2), 1, None, None, None), (4, "", march(1), None, None, None, 1), (5, "", None, 5, None, None, 1)]
+    charts = spark.createDataFrame(lines * 2, "_c0 long, region string, chart_date timestamp_ntz, position int, track_name string, artist_names string, streams long")
+    runs = chart_runs.title_runs(charts)
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    day = lambda d: dt.date(2022, 3, d)
+    assert sorted(map(tuple, runs.collect()), key=str) == sorted([
+        (None, None, "", day(1), day(2), 2, 2, 8), (None, None, None, day(2), day(2), 1, 1, None),
+        ("", None, None, day(1), day(1), 1, None, 1), ("", None, None, None, None, 1, 5, 1),
+    ], key=str)
+    assert chart_runs.title_runs(charts.limit(0)).count() == 0
+
+
 def test_songs_match_across_sources_and_spellings(spark):
     tracks = spark.createDataFrame([("Night Sky (Live) - Remix", " Ann ", "5"), ("night sky", "ANN", "x"), ("Other", None, "1")], "track_name string, artist_names string, streams string")
     lines = [(1, "Global", "NIGHT SKY ", "ann", 7), (1, "Global", "NIGHT SKY ", "ann", 7), (2, "global", "Night Sky", "ann", 1), (3, "Global", "New", "Bo", None)]
