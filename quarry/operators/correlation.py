@@ -104,6 +104,12 @@ def _complete_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     return _pair_points(df, cols).groupBy("pid", "x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
+def stored_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The cells that ``spearman_pairs`` and ``kendall_pairs`` start from, computed once and
+    stored, so that both can be given them. Each reads them several times."""
+    return cut_lineage(_complete_pairs(df, cols), output_root(df.sparkSession, "scratch"))
+
+
 def _assemble(spark, cols: list[str], per_pair: DataFrame, diagonal: DataFrame) -> DataFrame:
     """36-style output: both orders of each pair plus the diagonal, every pair
     present even when it has no complete rows."""
@@ -131,16 +137,17 @@ def _diagonal(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(*aggs).selectExpr(f"stack({len(cols)}, {', '.join(entries)}) AS (col_x, col_y, corr)")
 
 
-def spearman_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+def spearman_pairs(df: DataFrame, cols: list[str], cells: DataFrame | None = None) -> DataFrame:
     """Spearman rank correlation of every ordered pair, diagonal included.
 
     For each pair, both columns are ranked within the pair's complete rows (ties
     share the mean of their ranks) and the ranks are correlated. Ranks come from
     prefix sums of value counts computed by ``number_values`` per (pair, axis),
     so no column is sorted in one task; the rank tables are joined back to the
-    weighted (x, y) cells and reduced with weighted sums.
+    weighted (x, y) cells and reduced with weighted sums. ``cells`` are the ``stored_pairs``
+    of the same columns, if there are any.
     """
-    cells = _complete_pairs(df, cols)
+    cells = stored_pairs(df, cols) if cells is None else cells
     xs = cells.groupBy("pid", "x").agg(F.sum("w").alias("w")).select(
         "pid", F.lit(0).alias("axis"), F.col("x").alias("v"), "w"
     )
@@ -177,7 +184,7 @@ def spearman_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def kendall_pairs(
-    df: DataFrame, cols: list[str], group_rows: int = 100_000, fan_out: int = 64
+    df: DataFrame, cols: list[str], group_rows: int = 100_000, fan_out: int = 64, cells: DataFrame | None = None
 ) -> DataFrame:
     """Kendall's tau-b of every ordered pair, diagonal included, exact.
 
@@ -186,12 +193,12 @@ def kendall_pairs(
     and in y. Comparing all pairs would be quadratic; ``S`` is added up from groups
     of fewer than ``group_rows`` x 2 points however many rows there are (see
     ``comparison_groups``), each counted by a vectorised kernel, and from prefix
-    sums between the groups.
+    sums between the groups. ``cells`` are the ``stored_pairs`` of the same columns, if there
+    are any.
     """
     rows = df.count()
-    cells = _complete_pairs(df, cols)
-    if rows > group_rows:
-        cells = cut_lineage(cells, output_root(df.sparkSession, "scratch"))
+    if cells is None:
+        cells = stored_pairs(df, cols) if rows > group_rows else _complete_pairs(df, cols)
     w = F.col("w").cast("double")
 
     def ties(axis: str) -> DataFrame:
@@ -241,7 +248,8 @@ def comparison_groups(cells: DataFrame, rows: int, group_rows: int, fan_out: int
     per_x = cells.groupBy("pid", "x").agg(F.count(F.lit(1)).alias("n"))
     block = F.floor(F.col("_before") / group_rows) * 2 + (F.col("n") > group_rows).cast("int")
     blocks = number_values(per_x, "x", groups=["pid"], weight="n").select("pid", "x", block.alias("block"))
-    placed = cells.join(blocks, ["pid", "x"])
+    # Read for the groups within blocks, for the points between them and for their ranges.
+    placed = cut_lineage(cells.join(blocks, ["pid", "x"]), output_root(cells.sparkSession, "scratch"))
     inside_blocks = placed.where("block % 2 = 0").select(
         "pid", F.lit(0).alias("level"), F.col("block").alias("part"), F.lit(0).cast("bigint").alias("range"),
         F.col("x").alias("u"), F.col("y").alias("v"), "w",

@@ -18,6 +18,7 @@ from quarry.operators.correlation import (
     pairs_to_matrix,
     pearson_pairs,
     spearman_pairs,
+    stored_pairs,
     strong_pairs,
 )
 from quarry.operators.encoding import encode_first_seen, encode_sorted
@@ -74,21 +75,27 @@ def corr_pearson(films: DataFrame) -> DataFrame:
     return pearson_pairs(films, NUMERIC_COLUMNS)
 
 
-def corr_spearman(films: DataFrame) -> DataFrame:
-    return spearman_pairs(films, NUMERIC_COLUMNS)
+def numeric_pairs(films: DataFrame) -> DataFrame:
+    """What both rank correlations start from, for runs that compute the two."""
+    return stored_pairs(films, NUMERIC_COLUMNS)
 
 
-def corr_kendall(films: DataFrame) -> DataFrame:
-    return kendall_pairs(films, NUMERIC_COLUMNS)
+def corr_spearman(films: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    return spearman_pairs(films, NUMERIC_COLUMNS, cells=pairs)
+
+
+def corr_kendall(films: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    return kendall_pairs(films, NUMERIC_COLUMNS, cells=pairs)
 
 
 def numeric_correlations(films: DataFrame) -> DataFrame:
     """Pearson, Spearman and Kendall correlation of the numeric columns in one
     long table keyed by (method, col_x, col_y)."""
+    pairs = numeric_pairs(films)
     parts = [
         corr_pearson(films).withColumn("method", F.lit("pearson")),
-        corr_spearman(films).withColumn("method", F.lit("spearman")),
-        corr_kendall(films).withColumn("method", F.lit("kendall")),
+        corr_spearman(films, pairs).withColumn("method", F.lit("spearman")),
+        corr_kendall(films, pairs).withColumn("method", F.lit("kendall")),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("method", "col_x", "col_y", "corr")

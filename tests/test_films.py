@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import correlation
 from quarry.operators.correlation import comparison_groups, kendall_pairs, pearson_pairs, spearman_pairs
 from quarry.operators.encoding import encode_first_seen, encode_sorted
 from quarry.operators.profiling import box_summary, null_profile
@@ -140,3 +141,16 @@ def test_approx_quartiles_rank_error(spark, tables_dir):
     for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
         assert q in vals
         assert abs(sum(1 for v in vals if v <= q) - p * n) <= max(1, 0.01 * n)
+
+
+def test_rank_correlations_share_their_pairs(spark, monkeypatch):
+    rows = [(2001, 5.0, 10.0, None, 3.0, 90.0), (2002, 6.5, None, 1.0, float("nan"), 91.0), (2002, 6.5, 12.0, 4.0, 5.0, 90.0), (None, 1.0, 9.0, 2.0, 4.0, None)] * 2
+    films_table = spark.createDataFrame(rows, "year int, score double, votes double, budget double, gross double, runtime double")
+    alone = {m: {(r.col_x, r.col_y): r.corr for r in f(films_table).collect()} for m, f in (("spearman", films.corr_spearman), ("kendall", films.corr_kendall))}
+    computed, compute = [], correlation._complete_pairs
+    monkeypatch.setattr(correlation, "_complete_pairs", lambda *given: computed.append(given) or compute(*given))
+    together = films.numeric_correlations(films_table).where("method <> 'pearson'").collect()
+    assert len(computed) == 1 and len(together) == 72
+    for r in together:
+        assert r.corr == pytest.approx(alone[r.method][r.col_x, r.col_y])
+    assert {r.corr for r in films.numeric_correlations(films_table.limit(0)).collect()} == {None}
